@@ -1,9 +1,13 @@
 """Order-dependent computations without funnelling data through one partition.
 
 Spark's unpartitioned windows move every row to a single task. The helpers here
-range-partition the data instead (each partition holds one contiguous key range),
-compute within partitions, and add offsets from a small per-partition summary whose
-size is bounded by the partition count, so it can always be broadcast.
+split the key space into ranges, compute within each range, and add offsets from a
+small per-range summary whose size is bounded by the number of ranges.
+
+Range boundaries are taken once from a bounded, Spark-sorted sample and turned into
+a deterministic bucket expression (a balanced comparison tree). Every branch of a
+plan that re-reads the input therefore sees exactly the same buckets, which a
+re-sampled range partitioning would not guarantee.
 """
 
 from __future__ import annotations
@@ -13,131 +17,141 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage, shuffle_partitions
+from tessera.session import shuffle_partitions
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
+MAX_RANGES = 1024
+SAMPLE_PER_RANGE = 40
+SAMPLE_SEED = 17
 
 
-def _cols(cols: Sequence) -> list[Column]:
-    return [c if isinstance(c, Column) else F.col(c) for c in cols]
+def _key_struct(keys: Sequence[str]) -> Column:
+    return F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
 
 
-def global_row_number(
-    df: DataFrame, order_cols: Sequence, name: str = "idx", n_parts: int | None = None
-) -> DataFrame:
-    """Add a gap-free 0-based row number in the order of ``order_cols``.
+def range_boundaries(df: DataFrame, keys: Sequence[str], n_ranges: int) -> list[tuple]:
+    """Up to ``n_ranges - 1`` ascending key tuples splitting ``df`` into similar ranges.
 
-    Rows are range-partitioned and sorted within partitions; the id Spark assigns
-    during the scan of each sorted partition gives the local position, and the
-    prefix sums of the partition sizes give the offsets. Rows with equal keys land
-    in one partition and take consecutive numbers. One shuffle, no single-task step.
+    Uses one count and a sample of about ``SAMPLE_PER_RANGE * n_ranges`` keys, sorted
+    by Spark (so the order is Spark's own) and brought to the driver; its size is
+    bounded by the number of ranges, not by the data.
     """
-    n = n_parts or shuffle_partitions(df.sparkSession)
-    orders = _cols(order_cols)
-    ranged = (
-        df.repartitionByRange(n, *orders)
-        .sortWithinPartitions(*orders)
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mono", _LOCAL_BITS))
-        .withColumn("_local", F.col("_mono").bitwiseAND((1 << _LOCAL_BITS) - 1))
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    n_ranges = max(1, min(int(n_ranges), MAX_RANGES))
+    if n_ranges == 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    frac = min(1.0, SAMPLE_PER_RANGE * n_ranges / total)
+    picked = df.select(*keys)
+    for k in keys:
+        picked = picked.where(F.col(k).isNotNull())
+    if frac < 1.0:
+        picked = picked.sample(False, frac, SAMPLE_SEED)
+    sample = [tuple(r) for r in picked.orderBy(*keys).collect()]
+    if not sample:
+        return []
+    step = len(sample) / n_ranges
+    bounds: list[tuple] = []
+    for j in range(1, n_ranges):
+        b = sample[min(len(sample) - 1, int(j * step))]
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    return bounds
+
+
+def bucket_column(df: DataFrame, keys: Sequence[str], bounds: list[tuple]) -> Column:
+    """Range index 0..len(bounds) of each row: keys <= bounds[i] fall at or below range i."""
+    if not bounds:
+        return F.lit(0)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = _key_struct(keys)
+
+    def lit_struct(b: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key <= lit_struct(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+
+    return tree(0, len(bounds))
+
+
+def with_ranges(df: DataFrame, keys: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+    n = n_ranges or shuffle_partitions(df.sparkSession)
+    bounds = range_boundaries(df, keys, n)
+    return df.withColumn("_part", bucket_column(df, keys, bounds))
+
+
+def _offsets(per_range: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exclusive prefix sums over range index of a table with one row per range."""
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return ranged.join(F.broadcast(offsets), "_part").select(
-        *[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_local")).alias(name)
-    )
-
-
-def running_totals(
-    df: DataFrame,
-    order_cols: Sequence,
-    sum_cols: Sequence[str],
-    prefix: str = "cum_",
-    n_parts: int | None = None,
-) -> DataFrame:
-    """Add inclusive running sums of ``sum_cols`` in the order of ``order_cols``.
-
-    Meant for tables whose order keys are distinct (aggregate first). The sums run
-    within range partitions and are shifted by the totals of earlier partitions.
+    return per_range.select(
+        "_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in cols])
+
+
+def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "idx",
+                      n_ranges: int | None = None) -> DataFrame:
+    """Add a gap-free 0-based row number in ascending ``order_cols`` order.
+
+    Rows with equal keys share a range and take consecutive numbers.
     """
-    n = n_parts or shuffle_partitions(df.sparkSession)
-    orders = _cols(order_cols)
-    source = cut_lineage(df)
-    ranged = source.repartitionByRange(n, *orders).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*orders).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select(
-        "*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in sum_cols]
-    )
-    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_part",
-        *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
-    )
-    return local.join(F.broadcast(offsets), "_part").select(
+    ranged = with_ranges(df, order_cols, n_ranges)
+    within = Window.partitionBy("_part").orderBy(*order_cols)
+    local = ranged.withColumn("_local", F.row_number().over(within) - 1)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    return local.join(F.broadcast(_offsets(sizes, ["_n"])), "_part").select(
+        *[F.col(c) for c in df.columns], (F.col("_off__n") + F.col("_local")).alias(name))
+
+
+def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
+                   prefix: str = "cum_", n_ranges: int | None = None) -> DataFrame:
+    """Add inclusive running sums of ``sum_cols`` in ascending ``order_cols`` order.
+
+    Meant for tables whose keys are distinct (aggregate first).
+    """
+    ranged = with_ranges(df, order_cols, n_ranges)
+    within = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in sum_cols])
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in sum_cols])
+    return local.join(F.broadcast(_offsets(totals, sum_cols)), "_part").select(
         *[F.col(c) for c in df.columns],
-        *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sum_cols],
-    )
+        *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sum_cols])
 
 
-def previous_value(
-    df: DataFrame, order_col: str, value_col: str, name: str, n_parts: int | None = None
-) -> DataFrame:
+def previous_value(df: DataFrame, order_col: str, value_col: str, name: str,
+                   n_ranges: int | None = None) -> DataFrame:
     """Add the ``value_col`` of the row with the next smaller ``order_col`` (NULL for the first).
 
-    ``order_col`` must be distinct. The last row of each range partition is carried
-    into the first row of the next non-empty partition.
+    ``order_col`` must be distinct. The last row of each range is carried into the
+    first row of the next non-empty range.
     """
-    n = n_parts or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    ranged = with_ranges(df, [order_col], n_ranges)
     within = Window.partitionBy("_part").orderBy(order_col)
     local = ranged.withColumn("_prev", F.lag(value_col).over(within))
     lasts = ranged.groupBy("_part").agg(F.max_by(value_col, order_col).alias("_last"))
-    carry = lasts.select(
-        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry")
-    )
+    carry = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
     return local.join(F.broadcast(carry), "_part").select(
-        *[F.col(c) for c in df.columns],
-        F.coalesce(F.col("_prev"), F.col("_carry")).alias(name),
-    )
-
-
-def fill_down(
-    df: DataFrame,
-    group_col: str,
-    order_col: str,
-    value_col: str,
-    name: str,
-    n_parts: int | None = None,
-) -> DataFrame:
+        *[F.col(c) for c in df.columns], F.coalesce(F.col("_prev"), F.col("_carry")).alias(name))
+
+
+def fill_down(df: DataFrame, group_col: str, order_col: str, value_col: str, name: str,
+              n_ranges: int | None = None) -> DataFrame:
     """Carry the latest non-NULL ``value_col`` down each group in ``order_col`` order.
 
-    A group (a file) may span several range partitions, so a block's header can sit
-    in an earlier partition than its lines. Each partition fills locally; the last
-    header of every (partition, group) piece is then carried into later pieces of the
-    same group through a small per-piece table.
+    A group (a file) may span several ranges, so a block's header can sit in an
+    earlier range than its lines. Each range fills locally; the last header of every
+    (range, group) piece is carried into later pieces of the same group through a
+    small per-piece table.
     """
-    n = n_parts or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, F.col(group_col), F.col(order_col)).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    within = (
-        Window.partitionBy("_part", group_col)
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    ranged = with_ranges(df, [group_col, order_col], n_ranges)
+    within = Window.partitionBy("_part", group_col).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(within))
     pieces = ranged.groupBy("_part", group_col).agg(
-        F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_last")
-    )
-    earlier = (
-        Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = pieces.select(
-        "_part", group_col, F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
-    )
+        F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_last"))
+    earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = pieces.select("_part", group_col, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     return local.join(carry, ["_part", group_col], "left").select(
-        *[F.col(c) for c in df.columns],
-        F.coalesce(F.col("_local"), F.col("_carry")).alias(name),
-    )
+        *[F.col(c) for c in df.columns], F.coalesce(F.col("_local"), F.col("_carry")).alias(name))

@@ -308,12 +308,15 @@ def click_minibatch_logistic(spark: SparkSession, data_dir: str, iterations: int
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         size = enc.select(F.max(F.size("x"))).first()[0] or 1
-        train = enc.where(F.col("split") == "train")
+        # an explicit bias feature (index ``size``) that starts at weight 0, so the
+        # untrained model predicts p = 0.5 rather than the SGD trainer's intercept of 1
+        with_bias = enc.withColumn("indices", F.concat("indices", F.array(F.lit(size))))
+        train = with_bias.where(F.col("split") == "train")
         n_train = train.count()
         frac = min(1.0, max(fraction, 1.0 / max(n_train, 1)))
-        model = train_logistic_gd(train, size, iterations, step, reg, intercept=True,
+        model = train_logistic_gd(train, size + 1, iterations, step, reg, intercept=False,
                                   mini_batch_fraction=frac, values=None)
-        val = _scored_linear(spark, enc.where(F.col("split") == "validation"), model, values=None)
+        val = _scored_linear(spark, with_bias.where(F.col("split") == "validation"), model, values=None)
         val = val.withColumn("pred", F.when(F.col("probability") > 0.5, 1).otherwise(0))
         summary = binary_summary(val, F.col("pred"))
         auc = area_under_roc(val.withColumn("pred_d", F.col("pred").cast("double")), "pred_d", "label")
