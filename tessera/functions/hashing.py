@@ -63,6 +63,19 @@ def md5_mod(token: Column, n: int) -> Column:
     return bind(F.md5(token), fold)
 
 
+def built_weight_vector(tag: str, n: int, *suffix) -> "np.ndarray":
+    """``built_weight(tag, b, *suffix)`` for b = 0..n-1 as a dense vector (bounded by n)."""
+    import hashlib
+
+    import numpy as np
+    tail = "".join(f":{s}" for s in suffix)
+    out = np.empty(n, dtype=np.float64)
+    for b in range(n):
+        h = int(hashlib.md5(f"{tag}:{b}{tail}".encode()).hexdigest()[:8], 16)
+        out[b] = (h % 2001 - 1000) / 1000.0
+    return out
+
+
 def built_weight(tag: str, *keys) -> Column:
     """A deterministic weight in [-1, 1] in steps of 0.001: (h(tag, keys) mod 2001 - 1000) / 1000."""
     return (F.pmod(keyed_hash32(tag, *keys), F.lit(2001)) - F.lit(1000)) / F.lit(1000.0)

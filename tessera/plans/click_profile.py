@@ -13,7 +13,7 @@ from tessera.operators import profile as prof
 from tessera.operators.evaluation import area_under_roc, binary_summary, roc_points
 from tessera.operators.ordering import global_row_number, previous_value
 from tessera.operators.sampling import CLICK_SPLIT, CLICK_SPLIT_SEED, keyed_sample, split_column
-from tessera.session import read_table, run_folder
+from tessera.session import cut_lineage, read_table, run_folder
 from tessera.sources.click import CAT_COLS, INT_COLS, N_FIELDS, UNLABELLED_DAY, labelled
 
 CLICK = "click_log"
@@ -258,8 +258,18 @@ def fixed_weight_margin(n_buckets: int = feat.DEFAULT_HASH_BUCKETS) -> F.Column:
 
 def click_fixed_weight_scoring(spark: SparkSession, data_dir: str,
                                n_buckets: int = feat.DEFAULT_HASH_BUCKETS) -> DataFrame:
+    """Margin, clamped-sigmoid probability and row log loss from built bucket weights.
+
+    The weight vector has one entry per bucket, so it is built once and broadcast;
+    margins are computed per Arrow batch (see ``fixed_weight_margin`` for the same
+    margin as a pure SQL expression).
+    """
+    from tessera.functions.hashing import built_weight_vector
+    from tessera.operators.linear import LinearModel
     hashed = feat.hash_features(click_rows(spark, data_dir), n_buckets)
-    scored = hashed.select("row_id", "label", fixed_weight_margin(n_buckets).alias("margin"))
+    model = LinearModel(built_weight_vector("w", n_buckets, 0), FIXED_INTERCEPT)
+    scored = hashed.select("row_id", "label",
+                           model.margin(spark, F.col("indices"), F.col("values")).alias("margin"))
     with_p = scored.select("row_id", "label", "margin",
                            clamped_sigmoid(F.col("margin")).alias("probability"))
     return with_p.select("*", row_log_loss(F.col("probability"), F.col("label")).alias("log_loss"))
@@ -267,11 +277,15 @@ def click_fixed_weight_scoring(spark: SparkSession, data_dir: str,
 
 def click_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = click_fixed_weight_scoring(spark, data_dir).where(F.col("label").isNotNull())
+    scored = scored.select("label", "probability")
     return roc_points(scored, "probability", "label")
 
 
 def click_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, false positive rate, AUC and mean log loss of the fixed-weight scores. The
+    scored rows (three narrow columns) are checkpointed once and read by each metric."""
     scored = click_fixed_weight_scoring(spark, data_dir).where(F.col("label").isNotNull())
+    scored = cut_lineage(scored.select("label", "probability", "log_loss"))
     pred = F.when(F.col("probability") > 0.5, 1).otherwise(0)
     summary = binary_summary(scored, pred)
     loss = scored.agg(F.avg("log_loss").alias("mean_log_loss"))
