@@ -21,7 +21,7 @@ from tessera.functions.scoring import clamped_sigmoid, row_log_loss
 from tessera.functions.vectors import sparse_vector
 from tessera.operators import features as feat
 from tessera.operators.evaluation import area_under_roc, auc_by_group, binary_summary
-from tessera.operators.linear import LinearModel, train_logistic_gd, train_svm_gd
+from tessera.operators.linear import LinearModel, train_logistic_gd, train_svm_gd, with_bias_feature
 from tessera.operators.sampling import keyed_sample, split_column
 from tessera.plans.click_formats import capped_onehot_rows
 from tessera.plans.click_profile import baseline_by_split, click_rows, labelled_with_split
@@ -193,9 +193,10 @@ def click_logistic_tuning(spark: SparkSession, data_dir: str, iterations: int =
 def click_linear_svm(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
     """Hinge-loss SVM (100 steps of 1/sqrt(t), L2) on hashed features: AUC of the margin and
     accuracy of its sign per split."""
-    data = _hashed_splits(spark, data_dir, with_vector=False).persist(StorageLevel.MEMORY_AND_DISK)
+    data = with_bias_feature(_hashed_splits(spark, data_dir, with_vector=False), N_HASH).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        model = train_svm_gd(data.where(F.col("split") == "train"), N_HASH, 100, 1.0, reg)
+        model = train_svm_gd(data.where(F.col("split") == "train"), N_HASH + 1, 100, 1.0, reg, intercept=False)
         scored = data.withColumn("margin", model.margin(spark, F.col("indices"), F.col("values")))
         pred = F.when(F.col("margin") > 0, 1).otherwise(0)
         acc = scored.groupBy("split").agg(
@@ -260,8 +261,10 @@ def click_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
         rows = []
         for reg in SVM_GRID:
-            m = train_svm_gd(train, size, 100, 1.0, reg, values=None)
-            p = held.withColumn("pred", F.when(m.margin(spark, F.col("indices")) > 0, 1).otherwise(0))
+            m = train_svm_gd(with_bias_feature(train, size, None), size + 1, 100, 1.0, reg,
+                             intercept=False, values=None)
+            p = with_bias_feature(held, size, None)
+            p = p.withColumn("pred", F.when(m.margin(spark, F.col("indices")) > 0, 1).otherwise(0))
             rows.append(("svm", reg, accuracies(p)))
         for s in NB_GRID:
             m = NaiveBayes(featuresCol="features", labelCol="label_d", smoothing=s,
