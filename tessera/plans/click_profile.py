@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,7 +268,9 @@ def click_fixed_weight_scoring(spark: SparkSession, data_dir: str,
     from tessera.functions.hashing import built_weight_vector
     from tessera.operators.linear import LinearModel
     hashed = feat.hash_features(click_rows(spark, data_dir), n_buckets)
-    model = LinearModel(built_weight_vector("w", n_buckets, 0), FIXED_INTERCEPT)
+    # weights are whole thousandths: sum them as integers and divide once
+    thousandths = np.rint(built_weight_vector("w", n_buckets, 0) * 1000.0)
+    model = LinearModel(thousandths, FIXED_INTERCEPT * 1000.0, scale=1000.0)
     scored = hashed.select("row_id", "label",
                            model.margin(spark, F.col("indices"), F.col("values")).alias("margin"))
     with_p = scored.select("row_id", "label", "margin",
