@@ -1,4 +1,4 @@
-"""Each exactly-defined job equals its DuckDB statement on the sf0.01 tables."""
+"""Each exactly-defined job equals its DuckDB statement."""
 
 import pytest
 
@@ -51,13 +51,14 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return f"{data_root}/sf0.01"
-
-
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, sf, name):
+def test_job_matches_sql(spark, data_root, folder, name):
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
+    import os
+    sf = f"{data_root}/{folder}"
+    if not os.path.isdir(sf):
+        pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     got = [tuple(r) for r in job(spark, sf).collect()]
     want = duck(sf).execute(sql).fetchall()
