@@ -5,7 +5,7 @@ differ in at most as many bits as their shingle sets do. The wide form of a sket
 bits) is kept as the sorted list of its set bits. If two sets have a Jaccard similarity
 of at least 3/4, each keeps at least 3/4 of its bits in the other; by the pigeonhole
 principle the first quarter (plus one) of the set bits of both, in one common order, then
-share a bit, and documents are joined on those bits only. The folded form (about two
+share a bit, and documents are joined on those bits only. The folded form (a few
 bits per shingle, a power of two, so one width for each band of sizes) then rejects pairs
 whose Hamming distance already proves too large a difference. What is left is verified on
 the shingle sets of the whole texts.
@@ -25,8 +25,10 @@ from tessera.llm.components import connected_components
 from tessera.session import run_folder
 
 SHINGLE_WORDS = 5
-COMMON_SHARE = 1 / 2000
-SAMPLE_ONE_IN = 16
+MOST_COMMON = 1 << 21
+SAMPLE_ONE_IN = 8
+CELL = 4096
+MOST_BROADCAST = 1 << 20
 
 _BYTE_CODES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -77,9 +79,9 @@ class Shingler:
         return out
 
 
-def folded_sketch(shingles: np.ndarray) -> bytes:
-    """Parities of the shingles that fall on each of about two bits per shingle."""
-    bits = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+def folded_sketch(shingles: np.ndarray, width: int = 2) -> bytes:
+    """Parities of the shingles that fall on each of at least ``width`` bits per shingle."""
+    bits = 1 << max(6, int(width * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles >> np.uint64(17)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -94,9 +96,8 @@ def _common_bits(docs: DataFrame) -> np.ndarray:
     """Shingles so common that joining on them first would pair half the corpus.
 
     They come last in the common order of bits. That order decides only how much work the
-    join does, never its result, so it is read off one document in sixteen. At most
-    (shingles per document) / ``COMMON_SHARE`` shingles reach that share, however large
-    the corpus: a few MB.
+    join does, never its result, so it is read off one document in eight, and only the
+    ``MOST_COMMON`` shingles with the highest counts are used: 16 MB at most, however large the corpus.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = Shingler()
@@ -105,9 +106,15 @@ def _common_bits(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["bit"])
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
-    least = max(3, int(sample.count() * COMMON_SHARE))
-    rows = (sample.select("text").mapInArrow(shingles, "bit long").groupBy("bit").count()
-            .where(F.col("count") >= least).select("bit").toArrow())
+    counts = (sample.select("text").mapInArrow(shingles, "bit long").groupBy("bit").count()
+              .where("count > 2").checkpoint())
+    least, room = 3, MOST_COMMON
+    for row in counts.groupBy("count").agg(F.count("*").alias("bits")).orderBy(F.desc("count")).collect():
+        room -= row.bits
+        if room < 0:
+            least = row["count"] + 1
+            break
+    rows = counts.where(F.col("count") >= least).select("bit").toArrow()
     return np.sort(rows.column("bit").to_numpy().view(np.uint64))
 
 
@@ -131,20 +138,95 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                 pa.array([int(np.bitwise_xor.reduce(_mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                pa.array([folded_sketch(s) for s in sets], pa.binary()),
+                pa.array([folded_sketch(s) for s in sets], pa.binary()), pa.array([folded_sketch(s, 8) for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lead)))],
-                ["doc_id", "n", "f1", "f2", "sketch", "lead"])
-
-    return docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, sketch binary, lead array<long>")
+                ["doc_id", "n", "f1", "f2", "sketch", "wide", "lead"])
+
+    return docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, sketch binary, wide binary, lead array<long>")
+
+
+def _close(ids: np.ndarray, components: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Pairs of different components whose sketches and sizes allow a link, one row each."""
+    words = np.array([len(x) // 8 for x in sketches])
+    out = [np.zeros((0, 2), np.int64)]
+    for w in np.unique(words):
+        own, wide = np.flatnonzero(words == w), np.flatnonzero(words == 2 * w)  # sizes further apart can't link
+        table = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(-1, w)
+        if len(wide):
+            folded = np.frombuffer(b"".join(sketches[i] for i in wide), np.uint64).reshape(-1, 2, w)
+            table = np.concatenate((table, folded[:, 0] ^ folded[:, 1]))
+        other = np.concatenate((own, wide))
+        step = max(1, (1 << 20) // (w * len(other)))
+        for k in range(0, len(own), step):
+            i, j = own[k:k + step, None], other[None]
+            differ = np.bitwise_count(table[k:k + len(i), None] ^ table[None]).sum(axis=2, dtype=np.int64)
+            fit = ((7 * differ <= n[i] + n[j]) & (components[i] != components[j])
+                   & (4 * np.minimum(n[i], n[j]) >= 3 * np.maximum(n[i], n[j])))
+            x, y = np.nonzero(fit)
+            out.append(np.stack((ids[own[k + x]], ids[other[y]]), axis=1))
+    found = np.sort(np.concatenate(out), axis=1)
+    return np.unique(found, axis=0)
+
+
+def _close_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that share a bit, lie in different components and whose sketches allow a link.
+
+    Documents that share a bit meet in one cell, or, where they are more than ``CELL``, in one for
+    each two blocks of them. Cells only pass on pairs that the sketches can't rule out.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: pa.Table) -> np.ndarray:
+            cell, ids, component, n = (rows.column(c).to_numpy() for c in ("cell", "doc_id", "component", "n"))
+            sketch = rows.column("sketch").to_pylist()
+            cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
+            return np.concatenate([_close(ids[a:b], component[a:b], n[a:b], sketch[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+        def batch(found: np.ndarray) -> pa.RecordBatch:
+            found = np.unique(found, axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for rows in batches:
+            cell = rows.column("cell").to_numpy()
+            last = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if last:
+                yield batch(pairs(pa.Table.from_batches([*held, rows.slice(0, last)])))
+                held = []
+            elif held and len(cell) and held[0].column("cell")[0].as_py() != cell[0]:
+                yield batch(pairs(pa.Table.from_batches(held)))
+                held = []
+            held.append(rows.slice(last))
+        if held:
+            yield batch(pairs(pa.Table.from_batches(held)))
+
+    blocks = F.ceil(F.col("docs") / CELL)
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    cells = (placed.withColumn("blocks", blocks).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select(F.xxhash64("bit", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id", "component"))
+    return (cells.join(sketches, "doc_id").select("cell", "doc_id", "component", "n", "sketch")
+            .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long"))
+
+
+def _by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows with (``left_semi``) or without (``left_anti``) a ``doc_id`` in ``ids``.
+
+    The ids are broadcast if there are at most ``MOST_BROADCAST`` (8 MB), so that wide rows stay in place, else joined.
+    """
+    ids = ids.checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", how)
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets have a Jaccard similarity of at least 3/4."""
+    """The pairs ``a, b`` whose shingle sets have a Jaccard similarity of at least 3/4.
+
+    Only texts that a pair still needs are moved.
+    """
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pydict()
             keep = [7 * hamming(x, y) <= m + n for x, y, m, n in
-                    zip(rows["sketch_a"], rows["sketch_b"], rows["n_a"], rows["n_b"])]
+                    zip(rows["wide_a"], rows["wide_b"], rows["n_a"], rows["n_b"])]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +242,10 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
     def side(table: DataFrame, end: str, *columns: str) -> DataFrame:
         return table.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
 
-    close = (pairs.join(side(sketches, "a", "n", "sketch"), "a").join(side(sketches, "b", "n", "sketch"), "b")
-             .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").mapInArrow(near, "a long, b long"))
-    texts = docs.select("doc_id", "text")
+    close = (pairs.join(side(sketches, "a", "n", "wide"), "a").join(side(sketches, "b", "n", "wide"), "b")
+             .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").mapInArrow(near, "a long, b long").checkpoint())
+    needed = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = _by_id(docs.select("doc_id", "text"), needed, "left_semi")
     return (close.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(equal, "a long, b long"))
 
@@ -195,24 +278,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = every.where("doc_id is not null and n > 0").groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("set_id"))
     members = stored(every.select("doc_id", "n", "f1", "f2").join(sets, ["n", "f1", "f2"], "left")
                      .select("doc_id", "n", "set_id"), "members")
-    heads = members.where("doc_id = set_id").select("doc_id")
-    bits = every.select("doc_id", "lead").join(heads, "doc_id", "left_semi").select("doc_id", F.explode("lead").alias("bit"))
-    sketches = every.select("doc_id", "n", "sketch")
+    copies = members.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("set_id")).alias("head")).where("not head").select("doc_id")
+    bits = _by_id(every.where("doc_id is not null").select("doc_id", "lead"), copies, "left_anti").select("doc_id", F.explode("lead").alias("bit"))
+    sketches = every.select("doc_id", "n", "sketch", "wide")
     shared = stored(bits.groupBy("bit").agg(F.count("*").alias("docs"), F.min("doc_id").alias("a"),
                                             F.max("doc_id").alias("b")).where("docs > 1"), "shared")
-    crowded = stored(bits.join(shared.where("docs > 2").select("bit", "a"), "bit"), "crowded")
+    crowded = stored(bits.join(shared.where("docs > 2").select("bit", "docs", "a"), "bit"), "crowded")
     stars = (shared.select("a", "b").unionAll(crowded.select("a", F.col("doc_id").alias("b")))
              .where("a < b").distinct())
     links = stored(_verified(stars, sketches, docs), "links")
     found = connected_components(links)
-    placed = (crowded.select("bit", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("bit", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    placed = (crowded.select("bit", "docs", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .select("bit", "docs", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     apart = placed.groupBy("bit").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = stored(placed.join(apart.select("bit"), "bit"), "apart")
-    other = placed.select("bit", F.col("doc_id").alias("other_id"), F.col("component").alias("other"))
-    rest = (placed.join(other, "bit").where("component < other")
-            .select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"))
-            .distinct().join(stars, ["a", "b"], "left_anti"))
+    rest = (_close_pairs(placed.join(apart.select("bit"), "bit"), sketches).distinct()
+            .join(stars, ["a", "b"], "left_anti"))
     more = stored(_verified(rest, sketches, docs), "more")
     repeated = members.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
     found = connected_components(links.unionAll(more).unionAll(repeated.select("a", "b")))
