@@ -17,13 +17,12 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import text_batches
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -50,7 +49,7 @@ class WordBpe(dict):
         self.special = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if added else None
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words = regex.compile(pattern).findall
+        self.words = text_batches.splitter(pattern)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 SLICE_BYTES = 1 << 20
 
@@ -52,3 +54,22 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     closes[edge - 1] = ink[edge - 1]
     begin = np.flatnonzero(opens)
     return begin, np.flatnonzero(closes) + 1, np.searchsorted(begin, at)
+
+
+#: Accented letters without the two signs among them.
+_ACCENTED = "À-ÖØ-öø-ɏ"
+_LATIN_ONLY = re.compile(f"[\\x00-\\x7F{_ACCENTED}]*").fullmatch
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """``findall`` of a pattern with the classes ``\\p{L}``, ``\\p{N}``, ``\\s`` and ``\\S``.
+
+    Texts in Latin script, where these are short lists of characters, take the faster engine.
+    """
+    def listed(found: re.Match) -> str:
+        inside = re.sub(r"\\p\{L\}|\\p\{N\}|\\s", lambda m: {r"\p{L}": f"A-Za-z{_ACCENTED}", r"\p{N}": "0-9", r"\s": r" \t\n\r\f\v"}[m[0]], found[0].strip("[]"))
+        return f"[{inside}]"
+
+    latin = re.compile(re.sub(r"\[[^\]]*\]|\\p\{L\}|\\p\{N\}|\\s", listed, pattern.replace(r"\S", r"[^\s]"))).findall
+    every = regex.compile(pattern).findall
+    return lambda text: latin(text) if _LATIN_ONLY(text) else every(text)

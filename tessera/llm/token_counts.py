@@ -25,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 from tessera.llm import text_batches
 
 BLANK = "▁"
-CACHED_RUNS = 400_000
+CACHED_RUNS = 1_000_000
 CACHED_STATES = 300_000
 CHUNK_CHARACTERS = 1 << 16
 

@@ -18,7 +18,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -31,11 +30,11 @@ from tessera.session import run_folder
 
 FRAME_BYTES = 1 << 20
 END_ID = 0
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 _SKIPPABLE, _INDEX, _SEEKABLE = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 #: How the byte-level vocabulary cuts a text before merging; no token crosses a cut.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
+_PIECES = text_batches.splitter(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 class PieceEncoder(dict):
