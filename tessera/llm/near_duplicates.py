@@ -264,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Equal sets are merged first. The rest are compared in two steps, so that a group of
     thousands of near copies costs about one comparison for each member: first every document
-    with the smallest id on each of its bits, then only those still in different groups.
+    with three others on each of its bits (smallest and largest id, and one by hash), then only those still in different groups.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -283,9 +283,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = every.select("doc_id", "n", "sketch", "wide")
     shared = stored(bits.groupBy("bit").agg(F.count("*").alias("docs"), F.min("doc_id").alias("a"),
                                             F.max("doc_id").alias("b")).where("docs > 1"), "shared")
-    crowded = stored(bits.join(shared.where("docs > 2").select("bit", "docs", "a"), "bit"), "crowded")
-    stars = (shared.select("a", "b").unionAll(crowded.select("a", F.col("doc_id").alias("b")))
-             .where("a < b").distinct())
+    crowded = stored(bits.join(shared.where("docs > 2"), "bit"), "crowded")
+    middle = crowded.groupBy("bit").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("c"))
+    stars = (shared.select("a", "b").unionAll(
+        crowded.join(middle, "bit").select(F.explode(F.array("a", "b", "c")).alias("center"), "doc_id")
+        .select(F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b")))
+        .where("a < b").distinct())
     links = stored(_verified(stars, sketches, docs), "links")
     found = connected_components(links)
     placed = (crowded.select("bit", "docs", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
