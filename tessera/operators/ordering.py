@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import shuffle_partitions
 
-MAX_RANGES = 1024
 SAMPLE_PER_RANGE = 40
 SAMPLE_SEED = 17
 
@@ -35,7 +34,7 @@ def range_boundaries(df: DataFrame, keys: Sequence[str], n_ranges: int) -> list[
     by Spark (so the order is Spark's own) and brought to the driver; its size is
     bounded by the number of ranges, not by the data.
     """
-    n_ranges = max(1, min(int(n_ranges), MAX_RANGES))
+    n_ranges = max(1, int(n_ranges))
     if n_ranges == 1:
         return []
     total = df.count()

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import built_weight
 
-MAX_REQUESTED_USERS = 100_000
-
 
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"),
@@ -35,13 +33,12 @@ def unrated_candidates(ratings: DataFrame, catalogue: DataFrame, users: Sequence
                        threshold: int) -> DataFrame:
     """``user_id, item_id, n_ratings``: catalogue items with at least ``threshold`` ratings
     that the user has not rated."""
-    if len(users) > MAX_REQUESTED_USERS:
-        raise ValueError(f"at most {MAX_REQUESTED_USERS} requested users")
+    wanted = ratings.sparkSession.createDataFrame([(int(u),) for u in users], "user_id int")
     stats = item_rating_stats(ratings).where(F.col("n_ratings") >= threshold)
     popular = stats.join(catalogue.select("item_id"), "item_id", "left_semi")
-    user_list = F.array(*[F.lit(int(u)) for u in users]) if users else F.array().cast("array<int>")
-    pairs = popular.withColumn("user_id", F.explode(user_list))
-    rated = ratings.where(F.col("user_id").isin([int(u) for u in users])).select("user_id", "item_id")
+    items = popular.agg(F.collect_list(F.struct("item_id", "n_ratings")).alias("items"))  # one row, as long as the catalogue
+    pairs = wanted.crossJoin(F.broadcast(items)).select("user_id", F.inline("items"))
+    rated = ratings.join(wanted, "user_id", "left_semi").select("user_id", "item_id")
     return pairs.join(rated, ["user_id", "item_id"], "left_anti").select("user_id", "item_id", "n_ratings")
 
 

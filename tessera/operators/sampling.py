@@ -61,11 +61,11 @@ def ordered_shards(df: DataFrame, order_cols: Sequence, size: int, name: str = "
 
 
 def shuffled_shards(df: DataFrame, keys: Sequence[str], n_shards: int, seed) -> DataFrame:
-    """Shuffle rows by a keyed hash, then cut ``n_shards`` shards of ceil(n / n_shards) rows."""
+    """Shuffle rows by a keyed hash, then cut ``n_shards`` shards of ceil(n / n_shards) rows; ``position`` is the shuffled place."""
     keyed = df.withColumn("_u", keyed_unit(seed, *[F.col(k) for k in keys]))
-    numbered = global_row_number(keyed, ["_u", *keys], "_pos")
+    numbered = global_row_number(keyed, ["_u", *keys], "position")
     n = numbered.agg(F.count(F.lit(1)).alias("_n"))
     per = F.ceil(F.col("_n") / F.lit(n_shards))
     return (numbered.crossJoin(F.broadcast(n))  # one-row table
-            .withColumn("shard", F.floor(F.col("_pos") / F.greatest(per, F.lit(1))).cast("int"))
-            .drop("_u", "_pos", "_n"))
+            .withColumn("shard", F.floor(F.col("position") / F.greatest(per, F.lit(1))).cast("int"))
+            .drop("_u", "_n"))

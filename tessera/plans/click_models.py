@@ -304,7 +304,7 @@ def click_minibatch_logistic(spark: SparkSession, data_dir: str, iterations: int
     accuracy, false positive rate and AUC of the 0/1 predictions."""
     enc = capped_onehot_rows(spark, data_dir).where(F.col("split").isin("train", "validation"))
     enc = enc.select("split", F.element_at("features", 1).alias("label"),
-                     F.slice("features", 2, 1 << 20).alias("x"))
+                     F.slice("features", 2, F.size("features")).alias("x"))
     enc = enc.where(F.col("label").isNotNull()).withColumn(
         "indices", F.filter(F.transform("x", lambda v, i: F.when(v == 1, i)), lambda i: i.isNotNull()))
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)

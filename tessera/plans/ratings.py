@@ -12,7 +12,7 @@ from pyspark.storagelevel import StorageLevel
 from tessera.operators import recommend as rec
 from tessera.operators.evaluation import rmse_summary
 from tessera.plans.common import materialize, write_single_csv
-from tessera.session import read_table, run_folder
+from tessera.session import read_stored, read_table, run_folder
 from tessera.sources.ratings import flatten_probe, flatten_ratings, parse_titles
 
 TOP_N = 15
@@ -334,16 +334,15 @@ def lens_ratings_upsert(spark: SparkSession, data_dir: str, table_path: str | No
 
     The table is kept as versions (``version=N`` folders); a merge reads the newest
     version, unions the updates, keeps the winner per pair and appends version N+1.
+    Without ``table_path`` the run starts a table of its own.
     """
-    from tessera.session import output_root
-    path = table_path or f"{output_root(spark)}/tessera/lens_current_ratings"
+    path = table_path or run_folder(spark, "lens_current_ratings")
     updates = read_table(spark, data_dir, LENS).select("user_id", "movie_id", "rating", "rated_at")
-    try:
-        stored = spark.read.parquet(path)
+    stored = read_stored(spark, path)
+    version, current = 0, None
+    if stored is not None:
         version = stored.agg(F.max("version")).first()[0]
         current = stored.where(F.col("version") == version).drop("version")
-    except Exception:  # no stored table yet
-        version, current = 0, None
     merged_in = updates if current is None else current.unionByName(updates)
     from tessera.sources.ratings import latest_per_pair
     merged = latest_per_pair(merged_in, "user_id", "movie_id", "rated_at", "rating").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tessera.output.dir"
@@ -31,33 +32,30 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder holding ``<name>.parquet`` files.
+    """Read table ``name`` from a folder holding ``<name>.parquet`` files."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-    A large table arrives in many file splits and is scanned in parallel as is. A
-    table stored as a few unsplittable row groups would be scanned by a handful of
-    tasks, so it is spread round-robin over the default parallelism first.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that earlier runs may have stored, or None if nothing is there yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def checkpoint_dir_set(spark: SparkSession) -> bool:
-    return bool(spark.conf.get(CHECKPOINT_DIR_CONF, None))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the cluster's checkpoint folder when one is configured.
+    """Write a table to the run folder and read it back.
 
     Used before operators that read their input several times (range sampling, then
     the partitioned pass), so the upstream plan runs once and survives lost executors.
     """
-    if checkpoint_dir_set(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    path = run_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

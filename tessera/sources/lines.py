@@ -23,17 +23,14 @@ def with_block_item(lines: DataFrame) -> DataFrame:
     """Add ``text`` (cleaned line, empty lines dropped), ``is_header`` and ``item_id``.
 
     ``item_id`` is the id of the nearest header at or above the line in its file,
-    NULL before the first header.
+    NULL before the first header and under one whose number is no item id.
     """
     text = lines.select("file_path", "line_no", clean_line(F.col("line")).alias("text")).where(
         F.col("text") != ""
     )
-    header_id = F.when(
-        F.col("text").rlike(HEADER_PATTERN),
-        F.regexp_extract("text", HEADER_PATTERN, 1).try_cast("int"),
-    )
+    header_id = F.when(F.col("text").rlike(HEADER_PATTERN), F.regexp_extract("text", HEADER_PATTERN, 1))
     marked = text.withColumn("is_header", F.col("text").rlike(HEADER_PATTERN)).withColumn(
         "_header_item", header_id
     )
     filled = fill_down(marked, "file_path", "line_no", "_header_item", "item_id")
-    return filled.drop("_header_item")
+    return filled.drop("_header_item").withColumn("item_id", F.col("item_id").try_cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import read_stored
 from tessera.sources.ratings import flatten_ratings, latest_per_pair
 
 LINES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
@@ -29,11 +30,10 @@ def run_rating_ingest(spark: SparkSession, landing: str, table_dir: str, checkpo
         s = batch.sparkSession
         ratings, bad = flatten_ratings(batch)
         bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
-        try:
-            stored = s.read.parquet(f"{table_dir}/ratings").where(F.col("version") < batch_id)
+        stored, prev = read_stored(s, f"{table_dir}/ratings"), None
+        if stored is not None:
+            stored = stored.where(F.col("version") < batch_id)
             prev = stored.agg(F.max("version")).first()[0]
-        except Exception:  # first batch: no table yet
-            prev = None
         merged_in = ratings
         if prev is not None:
             current = stored.where(F.col("version") == prev).drop("version")
