@@ -104,6 +104,14 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating", "n_ratings", (F.lit(100.0) * F.col("n_ratings") / F.col("_total")).alias("percent"))
 
 
+def rating_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by number of ratings, in buckets up to each power of two; sizes candidate lists before recommending."""
+    users = ratings_table(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("n"))
+    bucket = F.when(F.col("n") == 1, F.lit(1).cast("long")).otherwise(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.col("n") - 1))))
+    return users.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_users"), F.sum("n").alias("n_ratings"))
+
+
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.item_rating_stats(ratings_table(spark, data_dir))
 

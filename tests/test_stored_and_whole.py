@@ -55,3 +55,14 @@ def test_fixed_shards_hold_every_line_in_order(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/digit_libsvm.parquet")
     got = digits.digit_fixed_shards(spark, f"{data_root}/sf0.001", size=7).orderBy("file_path", "line_no").collect()
     assert [r.shard for r in got] == [i // 7 for i in range(lines.count())]
+
+
+def test_user_activity_counts_every_user_in_its_bucket(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    users = [r["count"] for r in ratings.ratings_table(spark, sf).groupBy("user_id").count().collect()]
+    want = {}
+    for n in users:
+        bucket = next(1 << k for k in range(40) if 1 << k >= n)
+        old = want.get(bucket, (0, 0))
+        want[bucket] = (old[0] + 1, old[1] + n)
+    assert {r.bucket: (r.n_users, r.n_ratings) for r in ratings.rating_user_activity(spark, sf).collect()} == want
