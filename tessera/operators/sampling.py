@@ -43,15 +43,19 @@ def keyed_sample(df: DataFrame, keys: Sequence, fraction: float, seed) -> DataFr
     return df.where(keyed_unit(seed, *keys) < F.lit(float(fraction)))
 
 
-def nested_split(keys: Sequence, first: float = 0.8, second: float = 0.75,
-                 seeds=(11, 13), names=("train", "validation", "test")) -> Column:
-    """Split ``first`` / rest, then split the first part ``second`` / rest: 60/20/20 by default."""
-    keys = [k if isinstance(k, Column) else F.col(k) for k in keys]
-    u1 = keyed_unit(seeds[0], *keys)
-    u2 = keyed_unit(seeds[1], *keys)
-    return (F.when(u1 >= F.lit(first), F.lit(names[2]))
-            .when(u2 < F.lit(second), F.lit(names[0]))
-            .otherwise(F.lit(names[1])))
+def nested_split(df: DataFrame, keys: Sequence[str], first: float = 0.8, second: float = 0.75, seed=11,
+                 names=("train", "validation", "test")) -> DataFrame:
+    """Add ``split``: ``first`` of the rows, of which ``second`` train and the rest validate; what is left tests.
+
+    Rows are ranked by a keyed hash and cut at exact places, so the shares (60/20/20 by default)
+    hold at any size. Copies of a row stand together; at most one group of them lies across each cut.
+    """
+    keyed = df.withColumn("_u", keyed_unit(seed, *[F.col(k) for k in keys]))
+    total = keyed.agg(F.count("*").alias("_n"))
+    place = F.col("_place") / F.col("_n")
+    return (global_row_number(keyed, ["_u", *keys], "_place").crossJoin(F.broadcast(total))  # one-row table
+            .withColumn("split", F.when(place < first * second, names[0]).when(place < first, names[1]).otherwise(names[2]))
+            .drop("_u", "_n", "_place"))
 
 
 def ordered_shards(df: DataFrame, order_cols: Sequence, size: int, name: str = "shard") -> DataFrame:

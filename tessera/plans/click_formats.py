@@ -10,7 +10,7 @@ from tessera.operators import features as feat
 from tessera.operators import formats as fmt
 from tessera.operators.sampling import keyed_sample, nested_split
 from tessera.plans.click_profile import click_rows
-from tessera.session import output_root, read_table, run_folder
+from tessera.session import cut_lineage, output_root, read_table, run_folder
 from tessera.sources.click import INT_COLS, labelled
 
 IMPRESSIONS = "ad_impressions"
@@ -117,9 +117,9 @@ def capped_onehot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     on train. The per-column width table is bounded (under 1,000 values per kept column)."""
     rows = impression_rows(spark, data_dir).select(
         "id", _strip_quotes("click").alias("click"), *[_strip_quotes(c).alias(c) for c in IMPRESSION_FEATURES])
-    rows = rows.withColumn("split", nested_split(["id"]))
+    rows = cut_lineage(nested_split(cut_lineage(rows), ["id"]))
     train = rows.where(F.col("split") == "train")
-    slots = feat.capped_onehot_slots(train, IMPRESSION_FEATURES)
+    slots = cut_lineage(feat.capped_onehot_slots(train, IMPRESSION_FEATURES))
     # widths are one number per kept column (at most 21 values)
     width_rows = slots.select("column", "width").distinct().collect()
     found = {r["column"]: int(r["width"]) for r in width_rows}

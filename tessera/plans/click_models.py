@@ -41,7 +41,7 @@ def _hashed_splits(spark: SparkSession, data_dir: str, n_buckets: int = N_HASH,
     return hashed.withColumn("label_d", F.col("label").cast("double"))
 
 
-def _probability_of_click(df: DataFrame) -> DataFrame:
+def probability_of_click(df: DataFrame) -> DataFrame:
     return df.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
@@ -67,7 +67,7 @@ def click_hashed_logistic(spark: SparkSession, data_dir: str, reg: float = 1e-4,
         model = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=reg,
                                    elasticNetParam=0.0, standardization=False, maxIter=max_iter,
                                    fitIntercept=True).fit(data.where(F.col("split") == "train"))
-        scored = _probability_of_click(model.transform(data))
+        scored = probability_of_click(model.transform(data))
         report = _split_report(scored).select("split", "n_rows", "baseline_log_loss",
                                              "model_log_loss", "auc")
         return materialize(spark, report, "click_hashed_logistic")
@@ -82,7 +82,7 @@ def click_logistic_lbfgs(spark: SparkSession, data_dir: str, reg: float = 1e-6)
         model = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=reg,
                                    standardization=False, maxIter=500, tol=1e-9,
                                    fitIntercept=True).fit(data.where(F.col("split") == "train"))
-        scored = _probability_of_click(model.transform(data))
+        scored = probability_of_click(model.transform(data))
         report = _split_report(scored, with_baseline=False).select("split", "n_rows", "model_log_loss", "auc")
         return materialize(spark, report, "click_logistic_lbfgs")
     finally:
@@ -367,7 +367,7 @@ def click_training_time_curve(spark: SparkSession, data_dir: str, fractions=(0.2
                                            standardization=False, maxIter=iters).fit(train)
                 model.write().save(f"{base}/model_{frac}_{iters}")
                 secs = time.perf_counter() - t0
-                auc = area_under_roc(_probability_of_click(model.transform(test)), "probability",
+                auc = area_under_roc(probability_of_click(model.transform(test)), "probability",
                                      "label").first()["auc"]
                 out.append((float(frac), int(iters), int(n_train), float(secs), auc))
         df = spark.createDataFrame(out, "fraction double, iterations int, n_train bigint, "
@@ -389,7 +389,7 @@ def click_neural_classifier(spark: SparkSession, data_dir: str, n_buckets: int =
         path = f"{run_folder(spark, 'click_neural_classifier')}/model"
         model.write().save(path)
         loaded = MultilayerPerceptronClassificationModel.load(path)
-        scored = _probability_of_click(loaded.transform(data.where(F.col("split") == "test")))
+        scored = probability_of_click(loaded.transform(data.where(F.col("split") == "test")))
         return materialize(spark, scored.select("row_id", F.col("label").cast("int"), "probability"),
                            "click_neural_classifier")
     finally:
@@ -408,7 +408,7 @@ def click_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     unlabelled = click_rows(spark, data_dir).where(F.col("label").isNull())
     hashed = feat.hash_features(unlabelled, N_HASH).withColumn(
         "features", sparse_vector(N_HASH, F.col("indices"), F.col("values")))
-    scored = _probability_of_click(model.transform(hashed)).select(
+    scored = probability_of_click(model.transform(hashed)).select(
         "row_id", "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("predicted"))
     scored.write.parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")

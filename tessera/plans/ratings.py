@@ -11,9 +11,11 @@ from pyspark.storagelevel import StorageLevel
 
 from tessera.operators import recommend as rec
 from tessera.operators.evaluation import rmse_summary
+from tessera.operators.ordering import global_row_number
 from tessera.plans.common import materialize, write_single_csv
-from tessera.session import read_stored, read_table, run_folder
-from tessera.sources.ratings import flatten_probe, flatten_ratings, parse_titles
+from tessera.session import cut_lineage, read_stored, read_table, run_folder
+from tessera.sources.ratings import (flatten_probe, flatten_ratings, parse_probe_lines, parse_rating_lines, parse_titles,
+                                     read_merged_ratings)
 
 TOP_N = 15
 MIN_RATINGS = 15
@@ -57,16 +59,44 @@ def title_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/titles")
 
 
-def merged_ratings_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """'<item>, <user>,<rating>,<YYYY-MM-DD>' lines for readers that take item-first files."""
+def _merged_lines(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     r = ratings_table(spark, data_dir)
     line = F.concat(r.item_id.cast("string"), F.lit(", "), r.user_id.cast("string"), F.lit(","),
                     r.rating.cast("int").cast("string"), F.lit(","), F.date_format("rated_on", "yyyy-MM-dd"))
-    out = r.select("item_id", "user_id", line.alias("line"))
-    out.select("line").write.text(f"{run_folder(spark, 'merged_ratings_export')}/lines")
+    out = cut_lineage(r.select("item_id", "user_id", line.alias("line")))
+    out.select("line").write.text(path)
     return out
 
 
+def merged_ratings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'<item>, <user>,<rating>,<YYYY-MM-DD>' lines for readers that take item-first files."""
+    return _merged_lines(spark, data_dir, f"{run_folder(spark, 'merged_ratings_export')}/lines")
+
+
+def merged_ratings_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the merged item-first lines and reads the text back into ratings."""
+    path = f"{run_folder(spark, 'merged_ratings_read')}/lines"
+    _merged_lines(spark, data_dir, path)
+    return read_merged_ratings(spark, path)
+
+
+def ratings_date_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings keyed by the second their date begins (UTC) and folded by date into ten groups, one folder each."""
+    days = F.unix_date("rated_on")
+    folded = ratings_table(spark, data_dir).select(
+        "user_id", "item_id", "rating", (days.cast("long") * 86400).alias("rated_seconds"), F.pmod(days, F.lit(10)).alias("fold"))
+    path = f"{run_folder(spark, 'ratings_date_folds')}/ratings"
+    folded.write.partitionBy("fold").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ratings_every_kth(spark: SparkSession, data_dir: str, k: int = 5_000_000) -> DataFrame:
+    """Every ``k``-th good rating line in file order, from the first: a spot check over the whole dump."""
+    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines")).where("reason is null")
+    good = cut_lineage(parsed.select("file_path", "line_no", "item_id", "user_id", "rating"))
+    return global_row_number(good, ["file_path", "line_no"], "number").where(F.col("number") % k == 0).drop("number")
+
+
 def split_by_probe(ratings: DataFrame, probe: DataFrame) -> DataFrame:
     """Ratings with ``in_probe``: a left join on the distinct probe pairs."""
     marked = probe.select("user_id", "item_id").distinct().withColumn("in_probe", F.lit(True))
@@ -178,6 +208,31 @@ def als_probe_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         split.unpersist()
 
 
+def probe_predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted rating for every user line of the probe files, also written as text in the files' own form.
+
+    The model is that of ``als_probe_rmse``; pairs it can't score get the training mean.
+    """
+    base = run_folder(spark, "probe_predictions_export")
+    split = _probe_training(spark, data_dir)
+    try:
+        train = split.where(~F.col("in_probe"))
+        lines = cut_lineage(parse_probe_lines(read_table(spark, data_dir, "probe_lines")).where("reason is null"))
+        mean = train.agg(F.avg("rating").alias("mean"))
+        (rec.predict_pairs(rec.fit_als(train), lines.where("not is_header"))
+         .crossJoin(F.broadcast(mean))  # one-row table
+         .select("file_path", "line_no", "item_id", "user_id", F.coalesce(F.col("predicted").cast("double"), "mean").alias("predicted"))
+         .write.parquet(f"{base}/predictions"))
+    finally:
+        split.unpersist()
+    out = spark.read.parquet(f"{base}/predictions")
+    text = (lines.where("is_header").select("file_path", "line_no", "line")
+            .unionByName(out.select("file_path", "line_no", F.col("predicted").cast("string").alias("line"))))
+    (text.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+     .select("file_path", "line").write.partitionBy("file_path").text(f"{base}/files"))
+    return out
+
+
 ALS_RANKS = [50, 80, 100]
 ALS_REGS = [0.01, 0.02, 0.03, 0.05, 0.07, 1.0, 1.5, 2.0, 2.5]
 ALS_ITERATIONS = [20, 50, 100]
@@ -186,7 +241,8 @@ ALS_ITERATIONS = [20, 50, 100]
 def als_grid_search(spark: SparkSession, data_dir: str, ranks=None, regs=None, iterations=None,
                     parallelism: int = 4) -> DataFrame:
     """Grid over rank, regularisation and iterations scored by probe-set RMSE. Fits run as
-    concurrent Spark jobs; the strictly lowest RMSE wins, earlier grid points on ties."""
+    concurrent Spark jobs; the strictly lowest RMSE wins, earlier grid points on ties. The
+    winning model is saved as fitted, in the run's folder."""
     grid = [(r, g, i) for r in (ranks or ALS_RANKS) for g in (regs or ALS_REGS)
             for i in (iterations or ALS_ITERATIONS)]
     split = _probe_training(spark, data_dir)
@@ -197,14 +253,16 @@ def als_grid_search(spark: SparkSession, data_dir: str, ranks=None, regs=None, i
         def run(point):
             rank, reg, iters = point
             model = rec.fit_als(train, rank=rank, iterations=iters, reg=reg)
-            return _eval_probe(model, train, probe).first()["rmse"]
+            return _eval_probe(model, train, probe).first()["rmse"], model
 
+        scores, best, winner = [], None, None
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            scores = list(pool.map(run, grid))
-        best = None
-        for i, s in enumerate(scores):
-            if s is not None and (best is None or s < scores[best]):
-                best = i
+            for score, model in pool.map(run, grid):
+                if score is not None and (best is None or score < scores[best]):
+                    best, winner = len(scores), model
+                scores.append(score)
+        if winner:
+            winner.save(f"{run_folder(spark, 'als_grid_search')}/model")
         rows = [(r, float(g), it, s, i == best) for i, ((r, g, it), s) in enumerate(zip(grid, scores))]
         out = spark.createDataFrame(rows, "rank int, reg_param double, iterations int, "
                                           "validation_rmse double, is_best boolean")

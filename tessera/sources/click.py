@@ -32,18 +32,33 @@ def feature_texts() -> Column:
     )
 
 
-def read_click_tsv(spark: SparkSession, path: str, labelled_file: bool = True) -> DataFrame:
-    """Read raw tab-separated click files (label, 13 integers, 26 hex tokens; empty is missing).
+def read_click_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw click files, in one folder ``day=<n>`` for each day: ``day, line, file, block, place``.
 
-    Test files carry no label column. Integers that do not parse become NULL. The
-    ``row_id`` is the scan position, which follows file order.
+    The last three put the lines of a day in order: by file name, part of the file, and place in that part.
     """
-    names = (["label"] if labelled_file else []) + FEATURE_COLS
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.schema(schema).option("sep", "\t").option("mode", "PERMISSIVE").csv(path)
-    cols = [F.monotonically_increasing_id().alias("row_id")]
-    cols.append(F.col("label").try_cast("int").alias("label") if labelled_file
-                else F.lit(None).cast("int").alias("label"))
-    cols += [F.col(c).try_cast("int").alias(c) for c in INT_COLS]
-    cols += [F.when(F.col(c) != "", F.col(c)).alias(c) for c in CAT_COLS]
-    return raw.select(*cols)
+    return spark.read.text(path).select(
+        F.col("day").cast("int").alias("day"), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+
+
+def click_line_fields(line: Column) -> Column:
+    """Fields of a raw line; both tabs and commas separate them."""
+    return F.split(line, "[\t,]", -1)
+
+
+def parse_click_fields(fields: Column) -> tuple[dict[str, Column], Column]:
+    """Typed fields of a raw line, and the reason why it is bad (NULL for good lines).
+
+    Of 40 fields the first is the label; 39 have none. Empty fields are NULL.
+    """
+    shift = F.size(fields) - N_FIELDS
+    texts = {"label": F.when(shift == 1, F.get(fields, F.lit(0)))}
+    texts |= {c: F.get(fields, shift + i) for i, c in enumerate(FEATURE_COLS)}
+    texts = {c: F.when(t != "", t) for c, t in texts.items()}
+    counts = ["label", *INT_COLS]
+    typed = {c: F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int")) if c in counts else t for c, t in texts.items()}
+    wrong = [texts[c].isNotNull() & typed[c].isNull() for c in counts]
+    reason = (F.when(~shift.isin(0, 1), F.lit("number of fields"))
+              .when(F.exists(F.array(*wrong), lambda w: w), F.lit("not an integer")))
+    return typed, reason

@@ -6,7 +6,7 @@ below them; the item of each line is carried down in line order per file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import fill_down
@@ -34,3 +34,13 @@ def with_block_item(lines: DataFrame) -> DataFrame:
     )
     filled = fill_down(marked, "file_path", "line_no", "_header_item", "item_id")
     return filled.drop("_header_item").withColumn("item_id", F.col("item_id").try_cast("int"))
+
+
+def read_bracketed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``label, features`` of text lines like '[1, 5, 0, -1]': the first integer is the label.
+
+    Lists may have any length and blanks anywhere; anything but integers fails the job.
+    """
+    numbers = F.split(F.regexp_replace("value", r"[\[\]\s]", ""), ",").cast("array<int>")
+    return (spark.read.text(path).select(numbers.alias("row"))
+            .select(F.get("row", F.lit(0)).alias("label"), F.slice("row", F.lit(2), F.size("row")).alias("features")))

@@ -7,7 +7,7 @@ when a file's lines are spread over many partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.lines import with_block_item
@@ -51,15 +51,23 @@ def flatten_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ratings, bad
 
 
+def parse_probe_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty line, headers included: ``file_path, line_no, line, is_header, item_id, user_id, reason``.
+
+    ``reason`` says why a line below a header is no user id; it is NULL for good lines and headers.
+    """
+    user = F.when(~F.col("is_header") & F.col("text").rlike(USER_PATTERN), F.col("text").try_cast("int"))
+    parsed = with_block_item(lines).select("file_path", "line_no", F.col("text").alias("line"), "is_header", "item_id",
+                                           user.alias("user_id"))
+    reason = (F.when(F.col("is_header"), F.lit(None).cast("string"))
+              .when(F.col("item_id").isNull(), F.lit("no header"))
+              .when(F.col("user_id").isNull() | (F.col("user_id") <= 0), F.lit("malformed")))
+    return parsed.withColumn("reason", reason)
+
+
 def flatten_probe(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(distinct ``item_id, user_id`` probe pairs, quarantine of unparseable lines)."""
-    blocks = with_block_item(lines).where(~F.col("is_header"))
-    user = F.when(F.col("text").rlike(USER_PATTERN), F.col("text").try_cast("int"))
-    parsed = blocks.select("file_path", "line_no", F.col("text").alias("line"), "item_id",
-                           user.alias("user_id"))
-    reason = (F.when(F.col("item_id").isNull(), F.lit("no header"))
-              .when(F.col("user_id").isNull() | (F.col("user_id") <= 0), F.lit("malformed")))
-    parsed = parsed.withColumn("reason", reason)
+    parsed = parse_probe_lines(lines).where(~F.col("is_header"))
     pairs = parsed.where(F.col("reason").isNull()).select("item_id", "user_id").distinct()
     bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
     return pairs, bad
@@ -81,3 +89,19 @@ def parse_titles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parsed.withColumn("reason", reason)
     return (parsed.where(F.col("reason").isNull()).select("item_id", "year", "title"),
             parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
+
+
+def read_merged_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """``user_id, item_id, rating`` of text lines 'item, user,rating,...'; further fields are ignored.
+
+    A line without these three numbers fails the job, since a dropped rating would go unseen.
+    """
+    lines = spark.read.text(path)
+    fields = F.transform(F.split("value", ","), lambda field: F.trim(field))
+
+    def number(place: int, kind: str) -> Column:
+        return F.coalesce(F.get(fields, F.lit(place)).try_cast(kind),
+                          F.raise_error(F.concat(F.lit("not a merged rating line: "), F.col("value"))).cast(kind))
+
+    return lines.select(number(1, "int").alias("user_id"), number(0, "int").alias("item_id"),
+                        number(2, "double").alias("rating"))
