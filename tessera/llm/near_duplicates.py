@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 MOST_COMMON = 1 << 21
 SAMPLE_ONE_IN = 8
 CELL = 4096
+NEAREST = 6
+NEAREST_ONE_IN = 8
 MOST_BROADCAST = 1 << 20
 
 _BYTE_CODES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -145,10 +147,21 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, sketch binary, wide binary, lead array<long>")
 
 
-def _close(ids: np.ndarray, components: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.ndarray:
-    """Pairs of different components whose sketches and sizes allow a link, one row each."""
+def _nearest(found: np.ndarray) -> np.ndarray:
+    """Of rows ``a, b, differing bits``, the ``NEAREST`` with the fewest bits for each document on either side."""
+    both = np.concatenate((found, found[:, [1, 0, 2]]))
+    both = np.unique(both[:, [0, 2, 1]], axis=0)[:, [0, 2, 1]]
+    _, first, many = np.unique(both[:, 0], return_index=True, return_counts=True)
+    return both[np.arange(len(both)) - np.repeat(first, many) < NEAREST]
+
+
+def _close(ids: np.ndarray, components: np.ndarray, n: np.ndarray, sketches: list[bytes], nearest: bool) -> np.ndarray:
+    """Pairs of different components whose sketches and sizes allow a link, one row each.
+
+    With ``nearest``, only the closest partners of each document.
+    """
     words = np.array([len(x) // 8 for x in sketches])
-    out = [np.zeros((0, 2), np.int64)]
+    out = [np.zeros((0, 3), np.int64)]
     for w in np.unique(words):
         own, wide = np.flatnonzero(words == w), np.flatnonzero(words == 2 * w)  # sizes further apart can't link
         table = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(-1, w)
@@ -163,12 +176,14 @@ def _close(ids: np.ndarray, components: np.ndarray, n: np.ndarray, sketches: lis
             fit = ((7 * differ <= n[i] + n[j]) & (components[i] != components[j])
                    & (4 * np.minimum(n[i], n[j]) >= 3 * np.maximum(n[i], n[j])))
             x, y = np.nonzero(fit)
-            out.append(np.stack((ids[own[k + x]], ids[other[y]]), axis=1))
-    found = np.sort(np.concatenate(out), axis=1)
-    return np.unique(found, axis=0)
+            found = np.stack((ids[own[k + x]], ids[other[y]], differ[x, y]), axis=1)
+            out.append(_nearest(found) if nearest else found)
+    found = np.concatenate(out)
+    found = _nearest(found) if nearest else found
+    return np.unique(np.sort(found[:, :2], axis=1), axis=0)
 
 
-def _close_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+def _close_pairs(placed: DataFrame, sketches: DataFrame, nearest: bool = False) -> DataFrame:
     """Pairs that share a bit, lie in different components and whose sketches allow a link.
 
     Documents that share a bit meet in one cell, or, where they are more than ``CELL``, in one for
@@ -179,7 +194,7 @@ def _close_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
             cell, ids, component, n = (rows.column(c).to_numpy() for c in ("cell", "doc_id", "component", "n"))
             sketch = rows.column("sketch").to_pylist()
             cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
-            return np.concatenate([_close(ids[a:b], component[a:b], n[a:b], sketch[a:b]) for a, b in zip(cuts, cuts[1:])])
+            return np.concatenate([_close(ids[a:b], component[a:b], n[a:b], sketch[a:b], nearest) for a, b in zip(cuts, cuts[1:])])
 
         def batch(found: np.ndarray) -> pa.RecordBatch:
             found = np.unique(found, axis=0)
@@ -262,9 +277,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     their own texts. A row without ``doc_id`` keeps its size, and has no component.
     Other columns of ``docs`` are not read.
 
-    Equal sets are merged first. The rest are compared in two steps, so that a group of
-    thousands of near copies costs about one comparison for each member: first every document
-    with three others on each of its bits (smallest and largest id, and one by hash), then only those still in different groups.
+    Equal sets are merged first. The rest are compared in three steps, so that a group of
+    thousands of near copies costs a few comparisons for each member: first every document with three others on
+    each of its bits (smallest and largest id, and one by hash), then with the closest sketches of other groups, on one
+    bit in eight, and last, on all bits, with every document still in another group. Only the last step has to be complete.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -290,12 +306,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select(F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b")))
         .where("a < b").distinct())
     links = stored(_verified(stars, sketches, docs), "links")
-    found = connected_components(links)
-    placed = (crowded.select("bit", "docs", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("bit", "docs", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    apart = placed.groupBy("bit").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = (_close_pairs(placed.join(apart.select("bit"), "bit"), sketches).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+
+    def apart(crowd: DataFrame, links: DataFrame) -> DataFrame:
+        """Documents with their components, on bits where these differ."""
+        found = connected_components(links).withColumnRenamed("id", "doc_id")
+        placed = (crowd.select("bit", "docs", "doc_id").join(found, "doc_id", "left")
+                  .select("bit", "docs", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        several = placed.groupBy("bit").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        return placed.join(several.select("bit"), "bit")
+
+    some = crowded.where(F.pmod(F.xxhash64("bit"), F.lit(NEAREST_ONE_IN)) == 0)
+    nearest = _close_pairs(apart(some, links), sketches, nearest=True).distinct().join(stars, ["a", "b"], "left_anti")
+    links = links.unionAll(stored(_verified(nearest, sketches, docs), "nearest"))
+    rest = _close_pairs(apart(crowded, links), sketches).distinct().join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(rest, sketches, docs), "more")
     repeated = members.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
     found = connected_components(links.unionAll(more).unionAll(repeated.select("a", "b")))
