@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.hashing import keyed_unit
 from tessera.llm import bpe, chunk_recipes, language_id, near_duplicates, source_mix
 from tessera.llm.queries import documents, tokenizer_file
 from tessera.session import run_folder
@@ -40,13 +41,17 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources stand in their target proportions.
 
-    A document appears as often as the mix takes its words, rounded to whole documents.
+    A document appears as often as the mix takes its words on average. What is over whole copies is the chance of one more,
+    drawn from a hash of the row, so that sources with long documents meet their targets too.
     """
     taken, _ = source_mix.mix_sources(docs)
-    times = (taken.groupBy(F.col("doc_id").alias("taken_id")).agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
-             .where("times > 0"))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns))
+    rates = (taken.groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"))
+             .agg((F.sum("taken") / F.sum("size")).alias("rate")))
+    draw = keyed_unit("mixed_sources", F.col("doc_id"), F.xxhash64("source", "text"))
+    times = F.floor("rate") + F.when(draw < F.col("rate") - F.floor("rate"), 1).otherwise(0)
+    return (docs.join(rates, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
+            .withColumn("times", times).where("times > 0")
+            .withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select(*docs.columns))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

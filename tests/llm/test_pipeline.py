@@ -1,5 +1,7 @@
 """The stages on a small table: each decision shows in the next stage's input. All texts are made up."""
 
+from collections import Counter
+
 import pytest
 
 pipeline = pytest.importorskip("corpus_pipeline")
@@ -21,3 +23,12 @@ def test_stages(spark):
     assert seen[2] == [*range(1, 12), 50]
     assert set(seen[3]) <= set(seen[2]) and 15 <= len(seen[3]) <= 21
     assert seen[4] == seen[3]
+
+
+def test_sources_of_long_documents_meet_their_targets(spark):
+    """Sources a, b and d are wanted twice and c 0.4 times; each document spans 20 blocks."""
+    counts = {"a": 200, "b": 40, "c": 200, "d": 200}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))], "doc_id long, source string")
+    docs = docs.selectExpr("doc_id", "concat('t', doc_id, repeat(' word', 20479)) as text", "source")
+    got = Counter(r.source for r in pipeline.mixed_sources(spark, docs, "").select("source").collect())
+    assert (got["a"], got["b"], got["d"]) == (400, 80, 400) and 60 <= got["c"] <= 100, got
