@@ -42,14 +42,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Repeat or leave out documents so that sources stand in their target proportions.
 
     A document appears as often as the mix takes its words on average. What is over whole copies is the chance of one more,
-    drawn from a hash of the row, so that sources with long documents meet their targets too.
+    drawn from a hash of the row, so that sources with long documents meet their targets too. Texts without words are left out.
     """
     taken, _ = source_mix.mix_sources(docs)
-    rates = (taken.groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"))
+    rates = (taken.where("size > 0").groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"))
              .agg((F.sum("taken") / F.sum("size")).alias("rate")))
     draw = keyed_unit("mixed_sources", F.col("doc_id"), F.xxhash64("source", "text"))
     times = F.floor("rate") + F.when(draw < F.col("rate") - F.floor("rate"), 1).otherwise(0)
-    return (docs.join(rates, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
+    return (docs.where(F.col("text").rlike(source_mix.WORD))
+            .join(rates, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
             .withColumn("times", times).where("times > 0")
             .withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select(*docs.columns))
 

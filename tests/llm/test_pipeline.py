@@ -32,3 +32,9 @@ def test_sources_of_long_documents_meet_their_targets(spark):
     docs = docs.selectExpr("doc_id", "concat('t', doc_id, repeat(' word', 20479)) as text", "source")
     got = Counter(r.source for r in pipeline.mixed_sources(spark, docs, "").select("source").collect())
     assert (got["a"], got["b"], got["d"]) == (400, 80, 400) and 60 <= got["c"] <= 100, got
+
+
+def test_texts_without_words_are_not_mixed_in(spark):
+    rows = [(1, "one two", "s"), (1, " ", "s"), (2, None, "s"), (3, "", "t"), (4, "three", None), (None, "\n", None)]
+    got = pipeline.mixed_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert {tuple(r) for r in got} <= {rows[0], rows[4]} and got
