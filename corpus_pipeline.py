@@ -12,12 +12,12 @@ from tessera.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, whose language nothing can tell, and fill in missing languages."""
+    """Drop documents whose language can't be told or clearly isn't the labelled one, and fill in missing languages."""
     model = language_id.train(docs)
     columns = docs.columns
-    found = language_id.identify(docs, model, keep=tuple(columns))
+    found = language_id.identify(docs, model, keep=tuple(columns), label="lang")
     if model.languages:
-        found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+        found = found.where("accepted")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
 
 

@@ -38,3 +38,22 @@ def test_texts_without_words_are_not_mixed_in(spark):
     rows = [(1, "one two", "s"), (1, " ", "s"), (2, None, "s"), (3, "", "t"), (4, "three", None), (None, "\n", None)]
     got = pipeline.mixed_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
     assert {tuple(r) for r in got} <= {rows[0], rows[4]} and got
+
+
+def test_documents_in_another_language_than_labelled_go(spark, data_root):
+    """Wrong labels are made up: every fiftieth English text is called German, and no French text has a label to learn from."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and length(text) > 300")
+    wrong = docs.selectExpr("doc_id", "text", "case when lang = 'fr' then null when lang = 'en' and doc_id % 50 = 0 then 'de' else lang end as lang",
+                            "lang as kind", "lang = 'en' and doc_id % 50 = 0 as moved")
+    count = lambda df: {(r.kind, r.moved): r["count"] for r in df.groupBy("kind", "moved").count().collect()}
+    before, after = count(wrong), count(pipeline.known_language(spark, wrong, ""))
+    assert after.get(("fr", False), 0) < 0.2 * before["fr", False] and after.get(("en", True), 0) < 0.2 * before["en", True]
+    assert all(after[x, False] == before[x, False] for x in ("en", "de", "es")), (before, after)
+
+
+def test_held_out_documents_pass_the_language_check(spark, data_root):
+    """Text 969 is English, but for its last word, and labelled German."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang is not null and text rlike '[A-Za-z]'")
+    model = pipeline.language_id.train(docs.where("doc_id % 2 = 0"))
+    judged = pipeline.language_id.identify(docs.where("doc_id % 2 = 1"), model, label="lang")
+    assert [r.doc_id for r in judged.where("not accepted").collect()] == [969]
