@@ -320,8 +320,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = links.unionAll(stored(_verified(nearest, sketches, docs), "nearest"))
     rest = _close_pairs(apart(crowded, links), sketches).distinct().join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(rest, sketches, docs), "more")
-    repeated = members.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
-    found = connected_components(links.unionAll(more).unionAll(repeated.select("a", "b")))
+    repeated = members.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last")
+    same_id = members.join(repeated, "doc_id").select("a", F.col("set_id").alias("b")).where("a < b")
+    found = connected_components(links.unionAll(more).unionAll(same_id))
     return (members.join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "set_id", "doc_id").alias("component_id")))

@@ -103,6 +103,14 @@ def test_near_duplicates_around_the_threshold(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(rows)
 
 
+def test_every_text_of_a_repeated_id_is_linked(spark):
+    """Id 10 has the texts of 1, 5 and 9; rows without an id link nothing."""
+    text = {i: " ".join(f"t{i}x{k}" for k in range(30)) for i in (1, 5, 9, 20, 21)}
+    rows = [*text.items(), (10, text[1]), (10, text[5]), (10, text[9]), (None, text[20]), (None, text[21])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id is not null").collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (5, 1), (9, 1), (10, 1), (20, 20), (21, 21)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (5, 4)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
