@@ -48,21 +48,34 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                      F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{BLANK}+")).alias("words")))
     hashed = split.select("doc_id", "lang", "source", "n_symbols", "n_dup_lines", F.size("words").cast("long").alias("n_words"),
                           F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                          F.length(F.bin(F.size("words"))).alias("bits"),
+                          _place_bits().alias("bits"),
                           F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    # A window's hash gives up its lowest bits to its place, so one sort of numbers brings equal windows together.
+    # A window's hash gives up its lowest bits to its place, so one sort of numbers brings equal windows together. The few
+    # that agree in what is left are compared by their whole hashes.
     last = F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))
     windows = hashed.withColumn("windows", F.sort_array(F.transform(
-        F.slice("hashes", 1, last), lambda h, i: _packed(F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW))), i))))
+        F.slice("hashes", 1, last), lambda h, i: _packed(_window_hash(i), i))))
     same = lambda a, b: F.coalesce(F.call_function("shiftright", a, F.col("bits")) == F.call_function("shiftright", b, F.col("bits")), F.lit(False))
-    repeated = windows.withColumn("places", F.sort_array(F.transform(
+    alike = windows.withColumn("alike", F.sort_array(F.transform(
         F.filter("windows", lambda x, i: same(x, F.get("windows", i + 1)) | same(x, F.get("windows", i - 1))),
-        lambda x: x.bitwiseAND(_mask()))))
+        lambda x: F.struct(_window_hash(x.bitwiseAND(_mask()).cast("int")).alias("hash"), x.bitwiseAND(_mask()).alias("place")))))
+    equal = lambda x, i: F.coalesce(x["hash"] == F.get("alike", i)["hash"], F.lit(False))
+    repeated = alike.withColumn("places", F.sort_array(F.transform(
+        F.filter("alike", lambda x, i: equal(x, i + 1) | equal(x, i - 1)), lambda x: x["place"])))
     covered = F.aggregate(F.transform("places", lambda p, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get("places", i + 1) - p, F.lit(WINDOW).cast("long")))),
                           F.lit(0).cast("long"), lambda a, b: a + b)
     return repeated.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
 
 
+def _place_bits() -> Column:
+    """Bits that the number of any word takes."""
+    return F.length(F.bin(F.size("words")))
+
+
+def _window_hash(place: Column) -> Column:
+    return F.xxhash64(*(F.get("hashes", place + k) for k in range(WINDOW)))
+
+
 def _mask() -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
 

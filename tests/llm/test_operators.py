@@ -224,6 +224,14 @@ def test_statistics_and_outliers(spark, docs, rows, empty):
     assert {r.doc_id for r in verdicts if not r.kept} == {i for i, *_ in junk}
 
 
+def test_repeats_do_not_depend_on_the_length_of_a_text(spark, monkeypatch):
+    """Places that take 52 bits, as in an endless text, leave 12 bits of each window's hash to sort by."""
+    monkeypatch.setattr(quality_outliers, "_place_bits", lambda: F.lit(52))
+    text = " ".join(f"w{i}" for i in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, text + " w5 w6 w7 w8 w9 w10")], "doc_id long, text string").selectExpr("*", "'en' as lang", "'s' as source")
+    assert {r.doc_id: r.n_repeat_words for r in quality_outliers.text_statistics(docs).collect()} == {1: 0, 2: 12}
+
+
 def test_language(docs, rows, empty, spark):
     french = ["le chat dort sur la maison", "une grande maison est dans la rue", "il est le roi de la ville"]
     english = ["the cat sleeps on the house", "a large house stands in the street", "he is the king of the town"]
