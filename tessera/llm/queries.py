@@ -1,4 +1,4 @@
-"""One job for each operator over the whole ``documents`` table of a folder.
+"""One job for each operator over the whole table that it is for: ``documents``, ``embeddings`` or ``pages``.
 
 Tokenizer files are read from the folder that the environment variable TOKENIZER_DIR names, on every executor.
 """
@@ -10,12 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, chunk_recipes, language_id, licenses, near_duplicates, quality_outliers, slot_shards, source_mix,
-                         token_counts, token_files)
+from tessera.llm import (bpe, chunk_recipes, collocations, hard_negatives, language_id, licenses, near_duplicates, quality_outliers,
+                         slot_shards, source_mix, token_counts, token_files, warc)
+from tessera.session import read_table
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+    return read_table(spark, data_dir, "documents")
 
 
 def tokenizer_file(name: str) -> str:
@@ -78,3 +79,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of 4,096."""
     counts = token_counts.count_tokens(documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors (every fiftieth vector), positives and hard negatives; the label of every seventh vector is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def web_archive_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and reads them back: size, digest and kind of each page's record."""
+    return warc.archive_and_read(read_table(spark, data_dir, "pages")).drop("html")

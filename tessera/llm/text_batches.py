@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 
 SLICE_BYTES = 1 << 20
 
@@ -56,6 +57,35 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return begin, np.flatnonzero(closes) + 1, np.searchsorted(begin, at)
 
 
+def mix(h: np.ndarray) -> np.ndarray:
+    """A bijection of 64-bit values that spreads every input bit."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+#: Longer words are hashed one by one.
+_SHORT = 256
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64-bit hashes of the words ``data[begin:end]``, eight bytes of all words at a time."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight = np.lib.stride_tricks.as_strided(padded[:8].view("<u8"), (len(data) + 1,), (1,), writeable=False)
+    size = end - begin
+    out = mix(size.astype(np.uint64) + np.uint64(seed + 1) * np.uint64(0x9E3779B97F4A7C15))
+    left = np.flatnonzero(size <= _SHORT)
+    done = 0
+    while len(left):
+        out[left] = mix((out[left] ^ (eight[begin[left] + done] & _MASKS[np.minimum(size[left] - done, 8)])) + np.uint64(1))
+        done += 8
+        left = left[size[left] > done]
+    for i in np.flatnonzero(size > _SHORT):
+        out[i] = xxhash.xxh3_64_intdigest(data[begin[i]:end[i]], seed=seed)
+    return out
+
+
 #: Accented letters without the two signs among them.
 _ACCENTED = "À-ÖØ-öø-ɏ"
 _LATIN_ONLY = re.compile(f"[\\x00-\\x7F{_ACCENTED}]*").fullmatch
