@@ -3,8 +3,8 @@
 Documents fall into a few shards. A phrase that occurs ``least`` times in all occurs at least
 ``least / shards`` times in one of them, so each shard is mined completely at that lower support
 and the union of what is frequent somewhere holds every frequent phrase. Those candidates are then
-counted over all documents. A shard may be far larger than a task: its phrases are counted by a shuffle,
-as hashes, which at worst merge two phrases and so only add a candidate. Phrases of three and four words are
+counted over all documents. A shard may be far larger than a task: its phrases are counted by a shuffle of sorted, packed
+codes. Two phrases with one code at worst add a candidate. Phrases of three and four words are
 mined after pairs, and only where all their pairs are candidates.
 
 The set of candidates travels to tasks as a table of ``FILTER_BITS`` bits, whatever the size of the corpus. A fuller
@@ -13,21 +13,25 @@ table lets more phrases through to the exact count, and never loses one.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import text_batches
 
 LONGEST = 4
-SHARDS = 8
+SHARDS = 4
+CODE_BITS, CELLS = 40, 256
 FILTER_BITS = 28
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 21
+HELD_PHRASES = 1 << 18
 UNKNOWN = "und"
 
 _BLANK, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
@@ -70,24 +74,51 @@ class Phrases:
             total = own + np.uint64(size)
             for k in range(min(size, len(words))):
                 total[:len(words) - k] += words[k:] * _PLACES[k]
-            return text_batches.mix(total)
+            return text_batches.mix(total) >> np.uint64(64 - CODE_BITS)
         return phrases
 
 
-def _seen(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash has its bit set in a table of candidates."""
-    return (table[hashes >> np.uint64(64 - FILTER_BITS + 6)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _seen(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether each code has its bit set in a table of candidates."""
+    bit = codes >> np.uint64(CODE_BITS - FILTER_BITS)
+    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _table(candidates: DataFrame) -> np.ndarray:
-    """Candidates' hashes as a table of bits: 32 MB, however many they are."""
-    rows = (candidates.groupBy(F.shiftrightunsigned("phrase", 64 - FILTER_BITS + 6).alias("cell"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(phrase & 63)))").alias("bits")).toArrow())
+    """Candidates' codes as a table of bits: 32 MB, however many they are."""
+    rows = (candidates.select(F.shiftright("phrase", CODE_BITS - FILTER_BITS).alias("bit")).groupBy(F.shiftright("bit", 6).alias("place"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")).toArrow())
     table = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    table[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    table[rows.column("place").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return table
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """First bytes of all 32-bit numbers, then all second bytes, and so on, which packs well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def pack(codes: np.ndarray, shard: int) -> list[tuple[int, int, bytes]]:
+    """Distinct codes and how often each occurs, cut into ``CELLS`` ranges: cell, number of codes, packed steps and counts."""
+    found, times = np.unique(codes, return_counts=True)
+    cuts = np.searchsorted(found >> np.uint64(32), np.arange(CELLS + 1, dtype=np.uint64))
+    steps = np.diff(found & np.uint64(0xFFFFFFFF), prepend=np.uint64(0))
+    zstd = zstandard.ZstdCompressor(level=1)
+    out = []
+    for cell, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            steps[a] = found[a] & np.uint64(0xFFFFFFFF)
+            out.append((shard * CELLS + cell, int(b - a), zstd.compress(_planes(steps[a:b]) + _planes(times[a:b]))))
+    return out
+
+
+def unpack(cell: int, size: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in a packed cell, and how often each occurs."""
+    steps, times = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(2, 4, size)
+    codes, times = (np.ascontiguousarray(x.T).view("<u4")[:, 0].astype(np.int64) for x in (steps, times))
+    return np.cumsum(codes) + (cell % CELLS << 32), times
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Phrases]]:
     for part, data, at in text_batches.slices(batches):
         yield part, Phrases(data, at, part.column("lang").to_pylist())
@@ -98,37 +129,41 @@ def _mine(docs: DataFrame, sizes: tuple[int, ...], least: int, pairs: np.ndarray
     known = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {s: [] for s in range(SHARDS)}
+        held: list[list[np.ndarray]] = [[] for _ in range(SHARDS)]
         size = 0
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for shard, parts in held.items():
-                if parts:
-                    found, many = np.unique(np.concatenate(parts), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), shard, np.int8)), pa.array(found.view(np.int64)), pa.array(many)],
-                                                     ["shard", "phrase", "times"])
-                    parts.clear()
+        def packed() -> pa.RecordBatch:
+            rows = [row for shard, parts in enumerate(held) if parts for row in pack(np.concatenate(parts), shard)]
+            for parts in held:
+                parts.clear()
+            cells, sizes, data = zip(*rows) if rows else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(sizes, pa.int32()), pa.array(data, pa.binary())], ["cell", "size", "packed"])
 
         for part, texts in _texts(batches):
-            hashes = texts.hashes()
+            codes = texts.hashes()
             shards = part.column("shard").to_numpy()[texts.text]
-            good = None if known.value is None else _seen(known.value, hashes(2))
+            good = None if known.value is None else _seen(known.value, codes(2))
             for k in sizes:
                 fits = texts.places(k)
                 if good is not None:
                     for j in range(k - 1):
                         fits[:len(fits) - j] &= good[j:]
-                found = hashes(k)
+                found = codes(k)
                 for shard in np.unique(shards):
-                    held[int(shard)].append(found[fits & (shards == shard)])
+                    held[shard].append(found[fits & (shards == shard)])
                 size += int(fits.sum())
-            if size > HELD_WORDS * len(sizes):
-                yield from counted()
+            if size >= HELD_WORDS:
+                yield packed()
                 size = 0
-        yield from counted()
+        yield packed()
+
+    def frequent(rows: pa.Table) -> pa.Table:
+        codes, times = map(np.concatenate, zip(*(unpack(r["cell"], r["size"], r["packed"]) for r in rows.to_pylist())))
+        order = np.argsort(codes, kind="stable")
+        first = np.flatnonzero(np.diff(codes[order], prepend=-1))
+        return pa.table({"phrase": codes[order][first][np.add.reduceat(times[order], first) >= least]})
 
-    return (docs.mapInArrow(count, "shard byte, phrase long, times long").groupBy("shard", "phrase").agg(F.sum("times").alias("times"))
-            .where(F.col("times") >= least).select("phrase"))
+    return docs.mapInArrow(count, "cell int, size int, packed binary").groupBy("cell").applyInArrow(frequent, "phrase long")
 
 
 def _count(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
@@ -136,30 +171,35 @@ def _count(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _texts(batches):
+        held: Counter[tuple[str, int, bytes]] = Counter()
+
+        def batch() -> pa.RecordBatch:
+            langs, sizes, phrases = zip(*held) if held else ((), (), ())
+            out = pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                              pa.array(held.values(), pa.int64())], ["lang", "size", "phrase", "times"])
+            held.clear()
+            return out
+
+        for _, texts in _texts(batches):
             first, second = texts.hashes(), texts.hashes(seed=1)
             plain = texts.data.tobytes()
-            langs, sizes, phrases, times = [], [], [], []
             for text, n in zip(*np.unique(texts.text, return_counts=True)):
-                langs.append(texts.langs[text])
-                sizes.append(0)
-                phrases.append(b"")
-                times.append(int(n))
+                held[texts.langs[text], 0, b""] += int(n)
             for k in range(1, LONGEST + 1):
                 found = first(k)
                 at = np.flatnonzero(texts.places(k) & _seen(known.value, found))
-                at = at[np.argsort(found[at], kind="stable")]
                 if not len(at):
                     continue
-                one, two = found[at], second(k)[at]
+                order = at[np.argsort(found[at], kind="stable")]
+                one, two = found[order], second(k)[order]
                 new = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
-                head = at[new]
-                langs += [texts.langs[t] for t in texts.text[head]]
-                sizes += [k] * len(head)
-                phrases += [b" ".join(plain[a:b].split()) for a, b in zip(texts.begin[head].tolist(), texts.end[head + k - 1].tolist())]
-                times += np.diff(np.append(new, len(at))).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                              pa.array(times, pa.int64())], ["lang", "size", "phrase", "times"])
+                head = order[new]
+                for text, a, b, n in zip(texts.text[head].tolist(), texts.begin[head].tolist(), texts.end[head + k - 1].tolist(),
+                                         np.diff(new, append=len(at)).tolist()):
+                    held[texts.langs[text], k, b" ".join(plain[a:b].split())] += n
+            if len(held) >= HELD_PHRASES:
+                yield batch()
+        yield batch()
 
     return (docs.mapInArrow(count, "lang string, size int, phrase string, times long")
             .groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times")))

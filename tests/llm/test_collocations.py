@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tessera.llm import collocations
 
 
@@ -50,3 +52,14 @@ def test_a_phrase_spread_thinly_over_all_shards_is_found(spark):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_codes_survive_packing():
+    codes = np.random.default_rng(2).integers(0, 1 << collocations.CODE_BITS, 5000, dtype=np.uint64)
+    codes = np.concatenate((codes, codes[:700], codes[:1].repeat(70_000), np.array([0, (1 << 40) - 1], np.uint64)))
+    got = Counter()
+    for row in collocations.pack(codes, 3):
+        assert row[0] // collocations.CELLS == 3
+        for code, times in zip(*collocations.unpack(*row)):
+            got[int(code)] += int(times)
+    assert got == Counter(codes.tolist())
