@@ -3,7 +3,7 @@
 Documents fall into a few shards. A phrase that occurs ``least`` times in all occurs at least
 ``least / shards`` times in one of them, so each shard is mined completely at that lower support
 and the union of what is frequent somewhere holds every frequent phrase. Those candidates are then
-counted over all documents. A shard may be far larger than a task: its phrases are counted by a shuffle of sorted, packed
+counted over all documents, first by code and those still frequent by their words. A shard may be far larger than a task: its phrases are counted by a shuffle of sorted, packed
 codes. Two phrases with one code at worst add a candidate. Phrases of three and four words are
 mined after pairs, and only where all their pairs are candidates.
 
@@ -31,7 +31,7 @@ SHARDS = 4
 CODE_BITS, CELLS = 40, 256
 FILTER_BITS = 28
 HELD_WORDS = 1 << 21
-HELD_PHRASES = 1 << 18
+HELD_PHRASES = 1 << 19
 UNKNOWN = "und"
 
 _BLANK, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
@@ -124,13 +124,17 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield part, Phrases(data, at, part.column("lang").to_pylist())
 
 
-def _mine(docs: DataFrame, sizes: tuple[int, ...], least: int, pairs: np.ndarray | None) -> DataFrame:
-    """Hashes of phrases that occur ``least`` times or more in some shard."""
-    known = docs.sparkSession.sparkContext.broadcast(pairs)
+def _frequent(docs: DataFrame, sizes: range, least: int, candidates: np.ndarray | None = None, pairs: np.ndarray | None = None) -> np.ndarray:
+    """Table of the phrases that occur ``least`` times or more within some value of ``shard``.
+
+    With ``candidates``, only these are counted; with ``pairs``, only phrases all of whose pairs are among them.
+    """
+    known = docs.sparkSession.sparkContext.broadcast((candidates, pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = [[] for _ in range(SHARDS)]
         size = 0
+        candidates, pairs = known.value
 
         def packed() -> pa.RecordBatch:
             rows = [row for shard, parts in enumerate(held) if parts for row in pack(np.concatenate(parts), shard)]
@@ -142,13 +146,14 @@ def _mine(docs: DataFrame, sizes: tuple[int, ...], least: int, pairs: np.ndarray
         for part, texts in _texts(batches):
             codes = texts.hashes()
             shards = part.column("shard").to_numpy()[texts.text]
-            good = None if known.value is None else _seen(known.value, codes(2))
+            good = None if pairs is None else _seen(pairs, codes(2))
             for k in sizes:
-                fits = texts.places(k)
+                fits, found = texts.places(k), codes(k)
+                if candidates is not None:
+                    fits &= _seen(candidates, found)
                 if good is not None:
                     for j in range(k - 1):
                         fits[:len(fits) - j] &= good[j:]
-                found = codes(k)
                 for shard in np.unique(shards):
                     held[shard].append(found[fits & (shards == shard)])
                 size += int(fits.sum())
@@ -163,12 +168,12 @@ def _mine(docs: DataFrame, sizes: tuple[int, ...], least: int, pairs: np.ndarray
         first = np.flatnonzero(np.diff(codes[order], prepend=-1))
         return pa.table({"phrase": codes[order][first][np.add.reduceat(times[order], first) >= least]})
 
-    return docs.mapInArrow(count, "cell int, size int, packed binary").groupBy("cell").applyInArrow(frequent, "phrase long")
+    return _table(docs.mapInArrow(count, "cell int, size int, packed binary").groupBy("cell").applyInArrow(frequent, "phrase long"))
 
 
-def _count(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
-    """Occurrences of each candidate phrase: ``lang, size, phrase, times``; all words of a language stand under size 0."""
-    known = docs.sparkSession.sparkContext.broadcast(candidates)
+def _count(docs: DataFrame, phrases: np.ndarray) -> DataFrame:
+    """Occurrences of each phrase in a table: ``lang, size, phrase, times``; all words of a language stand under size 0."""
+    known = docs.sparkSession.sparkContext.broadcast(phrases)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[tuple[str, int, bytes]] = Counter()
@@ -214,9 +219,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text",
                        F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("byte").alias("shard"))
     local = -(-least // SHARDS)
-    pairs = _table(_mine(docs, (1, 2), local, None))
-    longer = _table(_mine(docs, tuple(range(3, LONGEST + 1)), local, pairs))
-    return _count(docs, pairs | longer).where((F.col("times") >= least) | (F.col("size") == 0))
+    pairs = _frequent(docs, range(1, 3), local)
+    candidates = pairs | _frequent(docs, range(3, LONGEST + 1), local, pairs=pairs)
+    often = _frequent(docs.withColumn("shard", F.lit(0).cast("byte")), range(1, LONGEST + 1), least, candidates)
+    return _count(docs, often).where((F.col("times") >= least) | (F.col("size") == 0))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
