@@ -3,9 +3,9 @@
 Documents fall into a few shards. A phrase that occurs ``least`` times in all occurs at least
 ``least / shards`` times in one of them, so each shard is mined completely at that lower support
 and the union of what is frequent somewhere holds every frequent phrase. Those candidates are then
-counted over all documents, first by code and those still frequent by their words. A shard may be far larger than a task: its phrases are counted by a shuffle of sorted, packed
-codes. Two phrases with one code at worst add a candidate. Phrases of three and four words are
-mined after pairs, and only where all their pairs are candidates.
+counted over all documents, first by code and those still frequent by their words. A shard may be far larger
+than a task: its phrases are counted by a shuffle of sorted, packed codes, of which two equal ones at worst add a
+candidate. Phrases of three and four words are mined after pairs, and only where all their pairs are candidates.
 
 The set of candidates travels to tasks as a table of ``FILTER_BITS`` bits, whatever the size of the corpus. A fuller
 table lets more phrases through to the exact count, and never loses one.
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import text_batches
+from tessera.session import shuffle_partitions
 
 LONGEST = 4
 SHARDS = 4
-CODE_BITS, CELLS = 40, 256
+CODE_BITS = 40
 FILTER_BITS = 28
 HELD_WORDS = 1 << 21
 HELD_PHRASES = 1 << 19
@@ -74,9 +75,14 @@ class Phrases:
             total = own + np.uint64(size)
             for k in range(min(size, len(words))):
                 total[:len(words) - k] += words[k:] * _PLACES[k]
-            return text_batches.mix(total) >> np.uint64(64 - CODE_BITS)
+            return text_batches.mix(total)
         return phrases
 
+    def codes(self) -> Callable[[int], np.ndarray]:
+        """Shorter hashes, by which phrases are sifted before their words are looked at."""
+        hashes = self.hashes()
+        return lambda size: hashes(size) >> np.uint64(64 - CODE_BITS)
+
 
 def _seen(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Whether each code has its bit set in a table of candidates."""
@@ -98,25 +104,31 @@ def _planes(numbers: np.ndarray) -> bytes:
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def pack(codes: np.ndarray, shard: int) -> list[tuple[int, int, bytes]]:
-    """Distinct codes and how often each occurs, cut into ``CELLS`` ranges: cell, number of codes, packed steps and counts."""
+def _cell_bits(docs: DataFrame) -> int:
+    """Counts meet in 256 cells, or as many as the session has shuffle partitions, so that none outgrows a task."""
+    return max(8, (shuffle_partitions(docs.sparkSession) - 1).bit_length())
+
+
+def pack(codes: np.ndarray, bits: int) -> list[tuple[int, int, bytes]]:
+    """Distinct codes and how often each occurs, cut by their first ``bits``: cell, number of codes, packed steps and counts."""
     found, times = np.unique(codes, return_counts=True)
-    cuts = np.searchsorted(found >> np.uint64(32), np.arange(CELLS + 1, dtype=np.uint64))
-    steps = np.diff(found & np.uint64(0xFFFFFFFF), prepend=np.uint64(0))
+    low = np.uint64((1 << CODE_BITS - bits) - 1)
+    cuts = np.searchsorted(found >> np.uint64(CODE_BITS - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    steps = np.diff(found & low, prepend=np.uint64(0))
     zstd = zstandard.ZstdCompressor(level=1)
     out = []
     for cell, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
-            steps[a] = found[a] & np.uint64(0xFFFFFFFF)
-            out.append((shard * CELLS + cell, int(b - a), zstd.compress(_planes(steps[a:b]) + _planes(times[a:b]))))
+            steps[a] = found[a] & low
+            out.append((cell, int(b - a), zstd.compress(_planes(steps[a:b]) + _planes(times[a:b]))))
     return out
 
 
-def unpack(cell: int, size: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+def unpack(cell: int, size: int, packed: bytes, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The codes in a packed cell, and how often each occurs."""
     steps, times = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(2, 4, size)
     codes, times = (np.ascontiguousarray(x.T).view("<u4")[:, 0].astype(np.int64) for x in (steps, times))
-    return np.cumsum(codes) + (cell % CELLS << 32), times
+    return np.cumsum(codes) + (cell << CODE_BITS - bits), times
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Phrases]]:
@@ -129,7 +141,7 @@ def _frequent(docs: DataFrame, sizes: range, least: int, candidates: np.ndarray
 
     With ``candidates``, only these are counted; with ``pairs``, only phrases all of whose pairs are among them.
     """
-    known = docs.sparkSession.sparkContext.broadcast((candidates, pairs))
+    known, bits = docs.sparkSession.sparkContext.broadcast((candidates, pairs)), _cell_bits(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = [[] for _ in range(SHARDS)]
@@ -137,14 +149,15 @@ def _frequent(docs: DataFrame, sizes: range, least: int, candidates: np.ndarray
         candidates, pairs = known.value
 
         def packed() -> pa.RecordBatch:
-            rows = [row for shard, parts in enumerate(held) if parts for row in pack(np.concatenate(parts), shard)]
+            rows = [(shard, *row) for shard, parts in enumerate(held) if parts for row in pack(np.concatenate(parts), bits)]
             for parts in held:
                 parts.clear()
-            cells, sizes, data = zip(*rows) if rows else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(sizes, pa.int32()), pa.array(data, pa.binary())], ["cell", "size", "packed"])
+            columns = zip(*rows) if rows else ((), (), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
+                                              ["shard", "cell", "size", "packed"])
 
         for part, texts in _texts(batches):
-            codes = texts.hashes()
+            codes = texts.codes()
             shards = part.column("shard").to_numpy()[texts.text]
             good = None if pairs is None else _seen(pairs, codes(2))
             for k in sizes:
@@ -163,51 +176,65 @@ def _frequent(docs: DataFrame, sizes: range, least: int, candidates: np.ndarray
         yield packed()
 
     def frequent(rows: pa.Table) -> pa.Table:
-        codes, times = map(np.concatenate, zip(*(unpack(r["cell"], r["size"], r["packed"]) for r in rows.to_pylist())))
+        codes, times = map(np.concatenate, zip(*(unpack(r["cell"], r["size"], r["packed"], bits) for r in rows.to_pylist())))
         order = np.argsort(codes, kind="stable")
         first = np.flatnonzero(np.diff(codes[order], prepend=-1))
         return pa.table({"phrase": codes[order][first][np.add.reduceat(times[order], first) >= least]})
 
-    return _table(docs.mapInArrow(count, "cell int, size int, packed binary").groupBy("cell").applyInArrow(frequent, "phrase long"))
+    return _table(docs.mapInArrow(count, "shard int, cell int, size int, packed binary").groupBy("shard", "cell").applyInArrow(frequent, "phrase long"))
 
 
 def _count(docs: DataFrame, phrases: np.ndarray) -> DataFrame:
     """Occurrences of each phrase in a table: ``lang, size, phrase, times``; all words of a language stand under size 0."""
-    known = docs.sparkSession.sparkContext.broadcast(phrases)
+    known, bits = docs.sparkSession.sparkContext.broadcast(phrases), _cell_bits(docs)
+    schema = pa.schema({"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "times": pa.int64()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[tuple[str, int, bytes]] = Counter()
+        names: dict[int, tuple[str, int, bytes]] = {}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def batch() -> pa.RecordBatch:
-            langs, sizes, phrases = zip(*held) if held else ((), (), ())
-            out = pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                              pa.array(held.values(), pa.int64())], ["lang", "size", "phrase", "times"])
+        def packed() -> pa.RecordBatch:
+            keys = np.concatenate([k for k, _ in held]) if held else np.zeros(0, np.uint64)
+            keys, place = np.unique(keys, return_inverse=True)
+            times = np.zeros(len(keys), np.int64)
+            np.add.at(times, place, np.concatenate([n for _, n in held]) if held else np.zeros(0, np.int64))
+            cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+            cells, data = [], []
+            for cell, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    columns = zip(*sorted((*names[k], n) for k, n in zip(keys[a:b].tolist(), times[a:b].tolist())))
+                    rows, sink = pa.table([pa.array(c) for c in columns], names=schema.names).cast(schema), pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                        out.write_table(rows)
+                    cells.append(cell)
+                    data.append(sink.getvalue().to_pybytes())
+            names.clear()
             held.clear()
-            return out
+            return pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(data, pa.binary())], ["cell", "packed"])
 
         for _, texts in _texts(batches):
-            first, second = texts.hashes(), texts.hashes(seed=1)
-            plain = texts.data.tobytes()
-            for text, n in zip(*np.unique(texts.text, return_counts=True)):
-                held[texts.langs[text], 0, b""] += int(n)
+            codes, hashes, plain = texts.codes(), texts.hashes(seed=1), texts.data.tobytes()
+            for lang, n in Counter(texts.langs[t] for t in texts.text.tolist()).items():
+                key = xxhash.xxh3_64_intdigest(lang.encode(), seed=2)
+                names[key] = lang, 0, b""
+                held.append((np.array([key], np.uint64), np.array([n])))
             for k in range(1, LONGEST + 1):
-                found = first(k)
-                at = np.flatnonzero(texts.places(k) & _seen(known.value, found))
-                if not len(at):
-                    continue
-                order = at[np.argsort(found[at], kind="stable")]
-                one, two = found[order], second(k)[order]
-                new = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
-                head = order[new]
-                for text, a, b, n in zip(texts.text[head].tolist(), texts.begin[head].tolist(), texts.end[head + k - 1].tolist(),
-                                         np.diff(new, append=len(at)).tolist()):
-                    held[texts.langs[text], k, b" ".join(plain[a:b].split())] += n
-            if len(held) >= HELD_PHRASES:
-                yield batch()
-        yield batch()
-
-    return (docs.mapInArrow(count, "lang string, size int, phrase string, times long")
-            .groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times")))
+                at = np.flatnonzero(texts.places(k) & _seen(known.value, codes(k)))
+                keys, first, times = np.unique(hashes(k)[at], return_index=True, return_counts=True)
+                held.append((keys, times))
+                for key, i in zip(keys.tolist(), at[first].tolist()):
+                    if key not in names:
+                        names[key] = texts.langs[texts.text[i]], k, b" ".join(plain[texts.begin[i]:texts.end[i + k - 1]].split())
+            if len(names) >= HELD_PHRASES:
+                yield packed()
+        yield packed()
+
+    def total(rows: pa.Table) -> pa.Table:
+        parts = pa.concat_tables(pa.ipc.open_stream(p).read_all() for p in rows.column("packed").to_pylist())
+        return parts.group_by(["lang", "size", "phrase"]).aggregate([("times", "sum")]).rename_columns(schema.names)
+
+    return (docs.mapInArrow(count, "cell int, packed binary").groupBy("cell")
+            .applyInArrow(total, "lang string, size int, phrase string, times long"))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:

@@ -58,8 +58,7 @@ def test_codes_survive_packing():
     codes = np.random.default_rng(2).integers(0, 1 << collocations.CODE_BITS, 5000, dtype=np.uint64)
     codes = np.concatenate((codes, codes[:700], codes[:1].repeat(70_000), np.array([0, (1 << 40) - 1], np.uint64)))
     got = Counter()
-    for row in collocations.pack(codes, 3):
-        assert row[0] // collocations.CELLS == 3
-        for code, times in zip(*collocations.unpack(*row)):
+    for row in collocations.pack(codes, 8):
+        for code, times in zip(*collocations.unpack(*row, 8)):
             got[int(code)] += int(times)
     assert got == Counter(codes.tolist())
