@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import text_batches
 
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 1 << 26
 
 
 def byte_letters() -> list[str]:
@@ -37,6 +37,7 @@ class WordBpe(dict):
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        self.held = 0
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model, added = spec["model"], spec["added_tokens"]
@@ -52,9 +53,12 @@ class WordBpe(dict):
         self.words = text_batches.splitter(pattern)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        found = array("I", self.merge(word.encode())).tobytes()
+        self.held += len(word) + len(found) + 180  # and what Python adds to two strings and an entry
+        if self.held > CACHED_BYTES:
             self.clear()
-        self[word] = found = array("I", self.merge(word.encode())).tobytes()
+            self.held = 0
+        self[word] = found
         return found
 
     def merge(self, word: bytes) -> list[int]:
@@ -99,23 +103,29 @@ def tokenizer_at(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
+FIELDS = {"ids": "binary", "decoded": "string", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+
+
+def encode_and_decode(docs: DataFrame, path: str, fields: tuple[str, ...] = tuple(FIELDS)) -> DataFrame:
     """Encode every whole text with the vocabulary at ``path`` (on every executor), then decode the ids.
 
-    Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers), ``decoded`` and,
+    Returns ``doc_id`` and the ``fields`` asked for: ``ids`` (little-endian unsigned 32-bit integers), ``decoded`` and,
     for checks without moving either, ``n_tokens, ids_sha256, decoded_sha256``. A null text
     counts as empty: no ids and an empty string.
     """
+    make = {"ids": lambda ids, text: ids, "decoded": lambda ids, text: text, "n_tokens": lambda ids, text: len(ids) // 4,
+            "ids_sha256": lambda ids, text: hashlib.sha256(ids).hexdigest(), "decoded_sha256": lambda ids, text: hashlib.sha256(text.encode()).hexdigest()}
+    kinds = {"binary": pa.binary(), "string": pa.string(), "long": pa.int64()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer_at(path)
         for part, _, _ in text_batches.slices(batches):
-            ids = [bpe.encode(t) if t else b"" for t in part.column("text").to_pylist()]
-            decoded = [bpe.decode(x) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string()),
-                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                 pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())],
-                ["doc_id", "ids", "decoded", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, ids binary, decoded string, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            rows = [[] for _ in fields]
+            for text in part.column("text"):
+                ids = bpe.encode(text.as_py() or "")
+                decoded = bpe.decode(ids)
+                for column, f in zip(rows, fields):
+                    column.append(make[f](ids, decoded))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, kinds[FIELDS[f]]) for c, f in zip(rows, fields))], ["doc_id", *fields])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(["doc_id long", *(f"{f} {FIELDS[f]}" for f in fields)]))

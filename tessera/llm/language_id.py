@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm import text_batches
 
@@ -106,8 +107,9 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(prior / max(1, prior.sum())), np.log(total / total.sum(axis=0)))
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), label: str | None = None) -> DataFrame:
-    """Predict each text's language from the text alone.
+def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), label: str | None = None,
+             text: str = "text") -> DataFrame:
+    """Predict each text's language from the text alone; ``text`` names its column.
 
     Returns the columns ``keep`` and ``lang_pred, score`` for every row; ``score`` is the posterior
     probability of the predicted language. A text that is null or has no letter gets
@@ -124,7 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
         languages, prior, table = known.value
         usual = (table * np.exp(table)).sum(axis=0)
         number = {x: i for i, x in enumerate(languages)}
-        for part, data, at in text_batches.slices(batches):
+        for part, data, at in text_batches.slices(batches, read):
             code, first = characters(data, at)
             total = np.tile(prior, (part.num_rows, 1))
             filled = np.flatnonzero(np.diff(first))
@@ -151,9 +153,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
                 found.append(pa.array(usable))
             yield pa.RecordBatch.from_arrays([*(part.column(f"kept_{c}") for c in keep), *found], names)
 
-    kinds = dict(docs.dtypes)
     names = [*keep, "lang_pred", "score", *(["accepted"] if label else [])]
-    return (docs.select("text", F.coalesce(F.col("text").rlike(_LETTER), F.lit(False)).alias("lettered"),
-                        *([F.col(label).alias("label")] if label else []), *(F.col(c).alias(f"kept_{c}") for c in keep))
-            .mapInArrow(score, ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "lang_pred string", "score double",
-                                          *(["accepted boolean"] if label else [])])))
+    read = f"kept_{text}" if text in keep else "text"  # so that no text is sent twice
+    schema = T.StructType([*(T.StructField(c, docs.schema[c].dataType) for c in keep), T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType()), *([T.StructField("accepted", T.BooleanType())] if label else [])])
+    return (docs.select(F.coalesce(F.col(text).rlike(_LETTER), F.lit(False)).alias("lettered"),
+                        *([F.col(text).alias("text")] if text not in keep else []), *([F.col(label).alias("label")] if label else []),
+                        *(F.col(c).alias(f"kept_{c}") for c in keep))
+            .mapInArrow(score, schema))

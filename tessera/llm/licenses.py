@@ -132,7 +132,7 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             tagged = True
             continue
         if phrase in BASE_PHRASES:
-            base.append(line.count(" ", 0, end - len(phrase) - 1))
+            base.append(end - len(phrase) - 1)
             base_labels.add(BASE_PHRASES[phrase])
         label = BASE_PHRASES.get(phrase) or MORE_PHRASES[phrase]
         labels.add(label)
@@ -142,7 +142,8 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             named, freedom = evaluate(symbols)
             labels |= named
             scores.append(freedom)
-    return (len(words), len(base), min(base, default=None), max(base, default=None),
+    first, last = (line.count(" ", 0, at(base)) if base else None for at in (min, max))
+    return (len(words), len(base), first, last,
             ",".join(sorted(base_labels)), ",".join(sorted(labels)), min(scores, default=UNKNOWN))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import text_batches
 from tessera.llm.components import connected_components
+from tessera.llm.text_batches import mix
 from tessera.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -32,53 +33,27 @@ NEAREST = 6
 NEAREST_ONE_IN = 8
 MOST_BROADCAST = 1 << 20
 
-_BYTE_CODES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACES = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit values that spreads every input bit."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
-
-
-class Shingler:
-    """Distinct shingle hashes of texts; keeps the powers that the rolling hash needs."""
-
-    def __init__(self) -> None:
-        self.powers = self.inverses = np.ones(1, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        if len(self.powers) <= n:
-            for name, base in (("powers", _BASE), ("inverses", _BASE_INVERSE)):
-                steps = np.full(2 * n, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
-
-    def sets(self, data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-        """The sorted distinct shingle hashes of each text; a text under five words is one shingle."""
-        self._grow(len(data) + 1)
-        begin, end, first = text_batches.words(data, at)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[text_batches.LOWER[data]] * self.powers[:len(data)], out=total[1:])
-        word = _mix((total[end] - total[begin]) * self.inverses[begin] + (end - begin).astype(np.uint64))
-        n = max(0, len(word) - SHINGLE_WORDS + 1)
-        joined = np.zeros(n, np.uint64)
-        for k, place in enumerate(_PLACES):
-            joined += word[k:k + n] * place
-        joined = _mix(joined)
-        out = []
-        for a, b in zip(first[:-1], first[1:]):
-            if b - a >= SHINGLE_WORDS:
-                out.append(np.unique(joined[a:b - SHINGLE_WORDS + 1]))
-            elif b > a:
-                out.append(_mix((word[a:b] * _PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)))
-            else:
-                out.append(np.zeros(0, np.uint64))
-        return out
+def shingle_sets(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text; a text under five words is one shingle."""
+    begin, end, first = text_batches.words(data, at)
+    word = text_batches.word_hashes(text_batches.LOWER[data], begin, end)
+    del begin, end
+    joined = np.zeros(max(0, len(word) - SHINGLE_WORDS + 1), np.uint64)
+    for k, place in enumerate(_PLACES):
+        joined += word[k:k + len(joined)] * place
+    joined = mix(joined)
+    out = []
+    for a, b in zip(first[:-1], first[1:]):
+        if b - a >= SHINGLE_WORDS:
+            out.append(np.unique(joined[a:b - SHINGLE_WORDS + 1]))
+        elif b > a:
+            out.append(mix((word[a:b] * _PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)))
+        else:
+            out.append(np.zeros(0, np.uint64))
+    return out
 
 
 def folded_sketch(shingles: np.ndarray, width: int = 2) -> bytes:
@@ -102,9 +77,8 @@ def _common_bits(docs: DataFrame) -> np.ndarray:
     ``MOST_COMMON`` shingles with the highest counts are used: 16 MB at most, however large the corpus.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = Shingler()
         for _, data, at in text_batches.slices(batches):
-            sets = make.sets(data, at)
+            sets = shingle_sets(data, at)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["bit"])
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
@@ -125,9 +99,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(_common_bits(docs))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make, late = Shingler(), common.value
+        late = common.value
         for part, data, at in text_batches.slices(batches):
-            sets = make.sets(data, at)
+            sets = shingle_sets(data, at)
             lead = []
             for s in sets:
                 take = len(s) // 4 + 1 if len(s) else 0
@@ -139,7 +113,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                pa.array([int(np.bitwise_xor.reduce(_mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                 pa.array([folded_sketch(s) for s in sets], pa.binary()), pa.array([folded_sketch(s, 8) for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lead)))],
                 ["doc_id", "n", "f1", "f2", "sketch", "wide", "lead"])
@@ -245,11 +219,10 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = Shingler()
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("text_a"), batch.column("text_b")):
-                x, y = (make.sets(*text_batches.flat(pa.array([t.as_py()], pa.large_string())))[0] for t in (x, y))
+                x, y = (shingle_sets(*text_batches.flat(pa.array([t.as_py()], pa.large_string())))[0] for t in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= 75 * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

@@ -61,8 +61,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the text decoded from them."""
-    coded = bpe.encode_and_decode(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
-    return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return bpe.encode_and_decode(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), ("n_tokens", "ids_sha256", "decoded_sha256"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 from tessera.llm import text_batches
 
 BLANK = "▁"
-CACHED_RUNS = 1_000_000
+CACHED_BYTES = 1 << 26
 CACHED_STATES = 300_000
 CHUNK_CHARACTERS = 1 << 16
 
@@ -63,6 +63,7 @@ class CountingTransducer(dict):
         self.begins = {p[:k] for p in self.rank for k in range(1, len(p))}
         if any(BLANK in p.lstrip(BLANK) or "\n" in p for p in self.rank):
             raise ValueError("a piece continues over a blank or line end; runs would not be independent")
+        self.held = 0
         self.grown: dict[str, tuple] = {}
         self.whole = {p for p in self.rank if len(p) < 2 or self.split(p) == [p]}
         self.states: dict[tuple, State] = {}
@@ -144,8 +145,10 @@ class CountingTransducer(dict):
         for c in run:
             state, emitted = state.get(c) or self.step(state, c)
             total += emitted
-        if len(self) >= CACHED_RUNS:
+        self.held += len(run) + 100
+        if self.held > CACHED_BYTES:
             self.clear()
+            self.held = 0
         self[run] = total
         return total
 
@@ -172,6 +175,12 @@ class CountingTransducer(dict):
         return ChunkMap(a.first, count, middle.last) if b.last is None \
             else ChunkMap(a.first, count + self[middle.last] + b.count, b.last)
 
+    def composed(self, maps: list[ChunkMap]) -> ChunkMap:
+        """The map of a whole text: neighbours are composed two by two, in rounds, so that no part is gone over more than once a round."""
+        while len(maps) > 1:
+            maps = [self.compose(*maps[i:i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
+        return maps[0]
+
     def _closed(self, joined: ChunkMap, b: ChunkMap) -> ChunkMap:
         if joined.last is None:
             return ChunkMap(joined.first, b.count, b.last)
@@ -209,8 +218,7 @@ def count_tokens(docs: DataFrame, path: str, chunk_characters: int = CHUNK_CHARA
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = transducer_at(path)
         for batch in batches:
-            totals = [count.total(reduce(count.compose, (ChunkMap(m["first"], m["count"], m["last"]) for m in row)))
-                      for row in batch.column("maps").to_pylist()]
+            totals = [count.total(count.composed([ChunkMap(m["first"], m["count"], m["last"]) for m in row])) for row in batch.column("maps").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64()),
                                               batch.column("copies")], ["doc_id", "n_bytes", "n_tokens", "copies"])
 
@@ -220,8 +228,7 @@ def count_tokens(docs: DataFrame, path: str, chunk_characters: int = CHUNK_CHARA
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.xxhash64("text").alias("text_key"),
                     F.greatest(F.lit(1), F.ceil(F.char_length("text") / size)).cast("int").alias("chunks"), "text")
             .select("doc_id", "n_bytes", "text_key", "chunks", F.posexplode(
-                F.when(F.col("chunks") == 1, F.array("text")).otherwise(F.transform(
-                    F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: F.substring("text", i * size + 1, size))))
+                F.when(F.col("chunks") == 1, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_characters}}}"), F.lit(0))))
                 .alias("place", "chunk")))
     mapped = rows.mapInArrow(maps, "doc_id long, n_bytes long, text_key long, place int, first string, count long, last string")
     whole = mapped.groupBy("doc_id", "n_bytes", "text_key").agg(

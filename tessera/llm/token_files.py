@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import text_batches
+from tessera.llm.files import opened
 from tessera.session import run_folder
 
 FRAME_BYTES = 1 << 20
@@ -120,9 +120,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"
         for rows, _, _ in text_batches.slices(batches):
             if out is None:
-                files, at = pa.fs.FileSystem.from_uri(path)
-                files.create_dir(os.path.dirname(at))
-                out = FrameWriter(files.open_output_stream(at, compression=None))
+                out = FrameWriter(opened(path, write=True))
             texts = rows.column("text").fill_null("").to_pylist()
             for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts)):
                 out.add(doc_id, ids + end)
@@ -144,8 +142,7 @@ def read_file(path: str, wanted: set[int] | None = None) -> Iterator[tuple[int |
 
     Only frames with such documents are read. A frame whose checksum fails raises an error.
     """
-    files, at = pa.fs.FileSystem.from_uri(path)
-    with files.open_input_file(at) as f:
+    with opened(path) as f:
         size = f.size()
         n, _, magic = struct.unpack("<IBI", f.read_at(9, size - 9))
         if magic != _SEEKABLE:

@@ -273,3 +273,15 @@ def test_license_expressions(expression, order, labels, freedom):
     assert found == order
     if labels:
         assert licenses.evaluate(found) == (labels, freedom)
+
+
+def test_many_notices_in_a_long_text():
+    """Twice the notices take about twice the time."""
+    import time
+    taken = []
+    for n in (40_000, 160_000):
+        start = time.perf_counter()
+        found = licenses.scan_text("cc by " * n, licenses._automaton())
+        taken.append(time.perf_counter() - start)
+        assert found[:4] == (2 * n, n, 0, 2 * n - 2)
+    assert taken[1] < 12 * taken[0]

@@ -57,3 +57,24 @@ def test_held_out_documents_pass_the_language_check(spark, data_root):
     model = pipeline.language_id.train(docs.where("doc_id % 2 = 0"))
     judged = pipeline.language_id.identify(docs.where("doc_id % 2 = 1"), model, label="lang")
     assert [r.doc_id for r in judged.where("not accepted").collect()] == [969]
+
+
+def test_extra_columns_and_texts_under_one_id(spark):
+    """Id 10 has a near copy of text 1 and an unrelated text; extra columns are named like the stages' own."""
+    text = [" ".join(f"{w}{i}x{k}" for k in range(60) for w in ("tale", "of")) for i in range(4)]
+    rows = [(i, t, "en", "s", f"time{i}", i, 0.5, i, [i], "a", i) for i, t in [(1, text[1]), (2, text[2]), (10, text[1] + " end"), (10, text[3])]]
+    extra = "time string, times long, rate double, copy long, row array<long>, score string, `key` long"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {extra}")
+    for name, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        assert set(map(repr, docs.collect())) <= {repr(r) for r in spark.createDataFrame(rows, docs.schema).collect()}, name
+        if name == "distinct_documents":
+            assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted((r[0], r[1]) for r in rows if not r[1].endswith("end"))
+    assert docs.count() > 0
+
+
+def test_stages_without_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in pipeline.STAGES:
+        docs = stage(spark, docs, "").checkpoint()
+        assert docs.count() == 0
