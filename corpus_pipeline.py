@@ -41,15 +41,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest ``doc_id``.
 
-    Texts under one id are told apart by a key of id and text, so that each is judged by itself.
+    Where an id has several texts, all but one of them go by a hash of id and text, so that each is judged by itself.
     """
-    key = F.xxhash64("doc_id", "text")
-    groups = near_duplicates.near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "key").distinct()
-    members = docs.select("doc_id", key.alias("key")).distinct().join(groups, "key").select("doc_id", "key", "component_id").checkpoint()
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    repeated = texts.groupBy("doc_id").agg(F.min("key").alias("own"), F.max("key").alias("last")).where("own < last").select("doc_id", "own")
+    named = texts.join(repeated, "doc_id", "left").withColumn("name", F.expr("if(key <> own, key, doc_id)"))
+    groups = near_duplicates.near_duplicate_groups(named.select(F.col("name").alias("doc_id"), "text"))
+    members = (named.select("doc_id", "key", "name").distinct()
+               .join(groups.select(F.col("doc_id").alias("name"), "component_id").distinct(), "name").checkpoint())
     several = (members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("stay"), F.count("*").alias("members"))
                .where("members > 1").checkpoint())
     drop = join_by_frequent_keys(members, several, ["component_id"], "members").where("key <> stay.key").select("key")
-    return rows_of(docs).withColumn("key", key).join(drop, "key", "left_anti").select("row.*")
+    return rows_of(docs).withColumn("key", F.xxhash64("doc_id", "text")).join(drop, "key", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
