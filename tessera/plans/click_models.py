@@ -21,7 +21,7 @@ from tessera.functions.scoring import clamped_sigmoid, row_log_loss
 from tessera.functions.vectors import sparse_vector
 from tessera.operators import features as feat
 from tessera.operators.evaluation import area_under_roc, auc_by_group, binary_summary
-from tessera.operators.linear import LinearModel, train_logistic_gd, train_svm_gd, with_bias_feature
+from tessera.operators.linear import Examples, LinearModel, fit_linear, train_logistic_gd, train_svm_gd, with_bias_feature
 from tessera.operators.sampling import keyed_sample, split_column
 from tessera.plans.click_formats import capped_onehot_rows
 from tessera.plans.click_profile import baseline_by_split, click_rows, labelled_with_split
@@ -75,7 +75,7 @@ def click_hashed_logistic(spark: SparkSession, data_dir: str, reg: float = 1e-4,
         data.unpersist()
 
 
-def click_logistic_lbfgs(spark: SparkSession, data_dir: str, reg: float = 1e-6) -> DataFrame:
+def click_logistic_lbfgs(spark: SparkSession, data_dir: str, reg: float = 1e-3) -> DataFrame:
     """Quasi-Newton L2 logistic regression on hashed features, run to convergence."""
     data = _hashed_splits(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -170,8 +170,9 @@ def click_logistic_tuning(spark: SparkSession, data_dir: str, iterations: int =
     try:
         train = data.where(F.col("split") == "train")
         results = []
-        for step, reg in grid:
-            model = train_logistic_gd(train, N_HASH, iterations, step, reg, intercept=True)
+        with Examples(train, N_HASH) as examples:
+            models = fit_linear(examples, grid, iterations)
+        for (step, reg), model in zip(grid, models):
             scored = _scored_linear(spark, data.where(F.col("split") != "train"), model)
             losses = {r["split"]: r["loss"] for r in scored.withColumn(
                 "_ll", row_log_loss(F.col("probability"), F.col("label"))).groupBy("split").agg(
@@ -259,9 +260,10 @@ def click_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
                 F.avg(F.when(F.col("pred") == F.col("label"), 1.0).otherwise(0.0)).alias("acc")).collect()}
 
         rows = []
-        for reg in SVM_GRID:
-            m = train_svm_gd(with_bias_feature(train, size, None), size + 1, 100, 1.0, reg,
-                             intercept=False, values=None)
+        with Examples(with_bias_feature(train, size, None), size + 1, None) as examples:
+            svms = fit_linear(examples, [(1.0, reg) for reg in SVM_GRID], 100, hinge=True, intercept=False)
+            logistics = fit_linear(examples, [(1.0, reg) for reg in LR_GRID], 200, intercept=False)
+        for reg, m in zip(SVM_GRID, svms):
             p = with_bias_feature(held, size, None)
             p = p.withColumn("pred", F.when(m.margin(spark, F.col("indices")) > 0, 1).otherwise(0))
             rows.append(("svm", reg, accuracies(p)))
@@ -270,9 +272,8 @@ def click_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
                            modelType="multinomial").fit(train)
             p = m.transform(held).withColumn("pred", F.col("prediction").cast("int"))
             rows.append(("naive_bayes", s, accuracies(p)))
-        for reg in LR_GRID:
-            m = train_logistic_gd(train, size, 200, 1.0, reg, intercept=True, values=None)
-            p = held.withColumn("pred", F.when(clamped_sigmoid(m.margin(spark, F.col("indices"))) > 0.5, 1)
+        for reg, m in zip(LR_GRID, logistics):
+            p = with_bias_feature(held, size, None).withColumn("pred", F.when(clamped_sigmoid(m.margin(spark, F.col("indices"))) > 0.5, 1)
                                 .otherwise(0))
             rows.append(("logistic", reg, accuracies(p)))
         out_rows = []
@@ -314,10 +315,8 @@ def click_minibatch_logistic(spark: SparkSession, data_dir: str, iterations: int
         # untrained model predicts p = 0.5 rather than the SGD trainer's intercept of 1
         with_bias = enc.withColumn("indices", F.concat("indices", F.array(F.lit(size))))
         train = with_bias.where(F.col("split") == "train")
-        n_train = train.count()
-        frac = min(1.0, max(fraction, 1.0 / max(n_train, 1)))
         model = train_logistic_gd(train, size + 1, iterations, step, reg, intercept=False,
-                                  mini_batch_fraction=frac, values=None)
+                                  mini_batch_fraction=fraction, values=None)
         val = _scored_linear(spark, with_bias.where(F.col("split") == "validation"), model, values=None)
         val = val.withColumn("pred", F.when(F.col("probability") > 0.5, 1).otherwise(0))
         summary = binary_summary(val, F.col("pred"))

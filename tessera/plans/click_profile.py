@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import built_weight
 from tessera.functions.hexcodes import is_canonical_token
-from tessera.functions.scoring import clamped_sigmoid, pow2_bucket, row_log_loss
+from tessera.functions.scoring import LOG_LOSS_EPSILON, clamped_sigmoid, pow2_bucket, row_log_loss
 from tessera.operators import features as feat
 from tessera.operators import profile as prof
 from tessera.operators.evaluation import area_under_roc, binary_summary, roc_points
@@ -232,10 +232,9 @@ def baseline_by_split(rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("label") == 1, 1)).alias("n_clicks"))
     train = counts.where(F.col("split") == "train").select(
         (F.col("n_clicks") / F.col("n_rows")).alias("_p"))
-    p = F.col("_p")
-    ln_p = F.ln(F.when(p == 0.0, F.lit(1e-11)).otherwise(p))
-    ln_q = F.ln(F.when(p == 1.0, F.lit(1e-11)).otherwise(F.lit(1.0) - p))
-    loss = -(F.col("n_clicks") * ln_p + (F.col("n_rows") - F.col("n_clicks")) * ln_q) / F.col("n_rows")
+    rate = F.col("_p")
+    p = F.when(rate == 0.0, LOG_LOSS_EPSILON).when(rate == 1.0, 1 - LOG_LOSS_EPSILON).otherwise(rate)
+    loss = -(F.col("n_clicks") * F.ln(p) + (F.col("n_rows") - F.col("n_clicks")) * F.ln(1 - p)) / F.col("n_rows")
     return counts.crossJoin(F.broadcast(train)).select(  # one-row table
         "split", "n_rows", "n_clicks", (F.col("n_clicks") / F.col("n_rows")).alias("click_rate"),
         loss.alias("baseline_log_loss"))

@@ -118,10 +118,9 @@ RANDOM_SPLIT = f"SELECT row_id, {_SPLIT} AS split FROM (SELECT DISTINCT row_id F
 BASELINE_LOG_LOSS = f"""
 WITH s AS (SELECT {_SPLIT} AS split, label FROM click_log WHERE label IS NOT NULL),
 c AS (SELECT split, count(*) AS n_rows, count(*) FILTER (WHERE label = 1) AS n_clicks FROM s GROUP BY split),
-p AS (SELECT n_clicks / n_rows AS p FROM c WHERE split = 'train')
+p AS (SELECT CASE n_clicks / n_rows WHEN 0 THEN 1e-11 WHEN 1 THEN 1 - 1e-11 ELSE n_clicks / n_rows END AS p FROM c WHERE split = 'train')
 SELECT split, n_rows, n_clicks, n_clicks / n_rows AS click_rate,
-       avg(CASE WHEN label = 1 THEN -ln(CASE WHEN p = 0 THEN 1e-11 ELSE p END)
-                ELSE -ln(CASE WHEN p = 1 THEN 1e-11 ELSE 1 - p END) END) AS baseline_log_loss
+       avg(CASE WHEN label = 1 THEN -ln(p) ELSE -ln(1 - p) END) AS baseline_log_loss
 FROM s JOIN c USING (split), p GROUP BY split, n_rows, n_clicks
 """
 
