@@ -288,7 +288,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         several = placed.groupBy("bit").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         return placed.join(several.select("bit"), "bit")
 
-    some = crowded.where(F.pmod(F.xxhash64("bit"), F.lit(NEAREST_ONE_IN)) == 0)
+    own = crowded.groupBy("doc_id").agg(F.min_by(F.struct("bit", "docs"), F.xxhash64("bit")).alias("own")).select("own.*", "doc_id")
+    some = (crowded.where(F.pmod(F.xxhash64("bit"), F.lit(NEAREST_ONE_IN)) == 0).select("bit", "docs", "doc_id")
+            .unionByName(own).distinct())  # so that every document meets others here, however few bits it shares
     nearest = _close_pairs(apart(some, links), sketches, nearest=True).distinct().join(stars, ["a", "b"], "left_anti")
     links = links.unionAll(stored(_verified(nearest, sketches, docs), "nearest"))
     rest = _close_pairs(apart(crowded, links), sketches).distinct().join(stars, ["a", "b"], "left_anti")
