@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_mod
 from tessera.functions.hexcodes import valid_hex_token
+from tessera.operators.joins import join_by_frequent_keys
 from tessera.operators.ordering import global_row_number
-from tessera.sources.click import CAT_COLS, INT_COLS, feature_texts
+from tessera.session import cut_lineage
+from tessera.sources.click import CAT_COLS, INT_COLS, N_FIELDS, feature_texts
 
 DEFAULT_HASH_BUCKETS = 32768
 
@@ -32,49 +34,34 @@ def onehot_dictionary(rows: DataFrame) -> DataFrame:
     return global_row_number(distinct, ["field", "value"], "idx")
 
 
-def _distinct_rows_with_copies(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Collapse copies of a row (equal ``row_id`` means equal row) and count them."""
-    return rows.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in cols]
-    )
-
-
-def _replicate(df: DataFrame) -> DataFrame:
-    """Expand each row back to its number of copies."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop(
-        "_copy", "_copies"
-    )
-
-
-def onehot_encode(rows: DataFrame, dictionary: DataFrame, strict: bool = False) -> DataFrame:
-    """Sparse 0/1 encoding: ``row_id, label, size, indices`` (ascending dictionary indices).
+def onehot_encode(rows: DataFrame, dictionary: DataFrame, strict: bool = False,
+                  keep: Sequence[str] = ("label",)) -> DataFrame:
+    """Sparse 0/1 encoding: ``row_id``, the columns of ``keep``, ``size, indices`` (ascending dictionary indices).
 
     Unseen (field, value) pairs are ignored, or with ``strict`` make the job fail with
-    a message naming one of them. Copies of a row are encoded once and replicated.
-    The pair-to-dictionary join is a shuffle join on (field, value); adaptive
-    execution splits hot values such as the empty string of a sparse field.
+    a message naming one of them. Frequent pairs find their index in a small broadcast table where they
+    are, and only the others are shuffled to the dictionary. Copies of a row (equal ``row_id`` means
+    equal row) meet in one group, are encoded once and replicated: a last field, which each copy has once, counts them.
     """
-    size = dictionary.agg(F.count(F.lit(1)).alias("size"))
-    distinct = _distinct_rows_with_copies(rows, ["label", *INT_COLS, *CAT_COLS])
-    pairs = feature_pairs(distinct, keep=("row_id",))
-    joined = pairs.join(dictionary, ["field", "value"], "left")
+    spark = rows.sparkSession
+    counter = spark.createDataFrame([(N_FIELDS, "", -1)], "field int, value string, idx long")
+    pairs = rows.select("row_id", *keep, F.posexplode(F.concat(feature_texts(), F.array(F.lit("")))).alias("field", "value"))
+    used = pairs.groupBy("field", "value").agg(F.count(F.lit(1)).alias("uses"))
+    known = dictionary.select("field", "value", F.col("idx").cast("long")).unionByName(counter)
     if strict:
-        idx = F.when(
-            F.col("idx").isNull(),
-            F.raise_error(F.concat(F.lit("unseen feature: field "), F.col("field").cast("string"),
-                                   F.lit(" value '"), F.col("value"), F.lit("'"))),
-        ).otherwise(F.col("idx"))
+        unseen = F.raise_error(F.concat(F.lit("unseen feature: field "), F.col("field").cast("string"),
+                                        F.lit(" value '"), F.col("value"), F.lit("'"))).cast("long")
+        lookup = used.join(known, ["field", "value"], "left").withColumn("idx", F.coalesce("idx", unseen))
     else:
-        idx = F.col("idx")
-    encoded = joined.groupBy("row_id").agg(
-        F.array_sort(F.collect_list(idx)).alias("indices")
-    )
-    meta = distinct.select("row_id", "label", "_copies")
-    out = meta.join(encoded, "row_id", "left").withColumn(
-        "indices", F.coalesce(F.col("indices"), F.array().cast("array<bigint>"))
-    )
-    out = out.crossJoin(F.broadcast(size))  # one-row table
-    return _replicate(out).select("row_id", "label", F.col("size").cast("bigint"), "indices")
+        lookup = used.join(known, ["field", "value"])
+    found = join_by_frequent_keys(pairs, cut_lineage(lookup), ["field", "value"], "uses")
+    encoded = found.groupBy("row_id").agg(
+        *[F.first(c).alias(c) for c in keep], F.count_if(F.col("idx") < 0).alias("_copies"),
+        F.array_sort(F.collect_set(F.when(F.col("idx") >= 0, F.col("idx")))).alias("indices"))
+    size = dictionary.agg(F.count(F.lit(1)).alias("size"))
+    return (encoded.crossJoin(F.broadcast(size))  # one-row table
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+            .select("row_id", *keep, "size", "indices"))
 
 
 # ---------------------------------------------------------------- hashing

@@ -1,86 +1,30 @@
 """Order-dependent computations without funnelling data through one partition.
 
-Spark's unpartitioned windows move every row to a single task. The helpers here
-split the key space into ranges, compute within each range, and add offsets from a
-small per-range summary whose size is bounded by the number of ranges.
-
-Range boundaries are taken once from a bounded, Spark-sorted sample and turned into
-a deterministic bucket expression (a balanced comparison tree). Every branch of a
-plan that re-reads the input therefore sees exactly the same buckets, which a
-re-sampled range partitioning would not guarantee.
+Spark's unpartitioned windows move every row to a single task. The helpers here let
+Spark range-partition the rows by their keys and store them once with the number of
+their range, so that every later pass sees the same ranges. They compute within each
+range and add offsets from a small per-range summary, whose size is bounded by the
+number of ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import cut_lineage, shuffle_partitions
 
-SAMPLE_PER_RANGE = 40
-SAMPLE_SEED = 17
 
+def with_ranges(df: DataFrame, keys: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+    """Store the rows in key order with their range's number (``_part``) and their place in it (``_place``).
 
-def _key_struct(keys: Sequence[str]) -> Column:
-    return F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-
-
-def range_boundaries(df: DataFrame, keys: Sequence[str], n_ranges: int) -> list[tuple]:
-    """Up to ``n_ranges - 1`` ascending key tuples splitting ``df`` into similar ranges.
-
-    Uses one count and a sample of about ``SAMPLE_PER_RANGE * n_ranges`` keys, sorted
-    by Spark (so the order is Spark's own) and brought to the driver; its size is
-    bounded by the number of ranges, not by the data.
+    Rows with equal keys share a range; keys of a lower range are smaller, NULL being smallest.
     """
-    n_ranges = max(1, int(n_ranges))
-    if n_ranges == 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    frac = min(1.0, SAMPLE_PER_RANGE * n_ranges / total)
-    picked = df.select(*keys)
-    for k in keys:
-        picked = picked.where(F.col(k).isNotNull())
-    if frac < 1.0:
-        picked = picked.sample(False, frac, SAMPLE_SEED)
-    sample = [tuple(r) for r in picked.orderBy(*keys).collect()]
-    if not sample:
-        return []
-    step = len(sample) / n_ranges
-    bounds: list[tuple] = []
-    for j in range(1, n_ranges):
-        b = sample[min(len(sample) - 1, int(j * step))]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
-def bucket_column(df: DataFrame, keys: Sequence[str], bounds: list[tuple]) -> Column:
-    """Range index 0..len(bounds) of each row: keys <= bounds[i] fall at or below range i."""
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = _key_struct(keys)
-
-    def lit_struct(b: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= lit_struct(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-def with_ranges(df: DataFrame, keys: Sequence[str], n_ranges: int | None = None) -> DataFrame:
-    n = n_ranges or shuffle_partitions(df.sparkSession)
-    bounds = range_boundaries(df, keys, n)
-    return df.withColumn("_part", bucket_column(df, keys, bounds))
+    ranged = df.repartitionByRange(n_ranges or shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys)
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # its lower 33 bits count a task's rows
+    return cut_lineage(ranged.select("*", F.spark_partition_id().alias("_part"), in_task.alias("_place")))
 
 
 def _offsets(per_range: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -94,14 +38,12 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "idx
                       n_ranges: int | None = None) -> DataFrame:
     """Add a gap-free 0-based row number in ascending ``order_cols`` order.
 
-    Rows with equal keys share a range and take consecutive numbers.
+    Rows with equal keys take consecutive numbers. The rows are shuffled once.
     """
     ranged = with_ranges(df, order_cols, n_ranges)
-    within = Window.partitionBy("_part").orderBy(*order_cols)
-    local = ranged.withColumn("_local", F.row_number().over(within) - 1)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    return local.join(F.broadcast(_offsets(sizes, ["_n"])), "_part").select(
-        *[F.col(c) for c in df.columns], (F.col("_off__n") + F.col("_local")).alias(name))
+    return ranged.join(F.broadcast(_offsets(sizes, ["_n"])), "_part").select(
+        *[F.col(c) for c in df.columns], (F.col("_off__n") + F.col("_place")).alias(name))
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],

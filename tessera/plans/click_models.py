@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import time
 
-import numpy as np
 from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassificationModel,
                                        MultilayerPerceptronClassifier, NaiveBayes)
 from pyspark.ml.functions import vector_to_array
@@ -22,11 +21,12 @@ from tessera.functions.vectors import sparse_vector
 from tessera.operators import features as feat
 from tessera.operators.evaluation import area_under_roc, auc_by_group, binary_summary
 from tessera.operators.linear import Examples, LinearModel, fit_linear, train_logistic_gd, train_svm_gd, with_bias_feature
-from tessera.operators.sampling import keyed_sample, split_column
+from tessera.operators.sampling import keyed_sample
+from tessera.operators.wide_logistic import WideRows, fit_wide_logistic
 from tessera.plans.click_formats import capped_onehot_rows
 from tessera.plans.click_profile import baseline_by_split, click_rows, labelled_with_split
 from tessera.plans.common import materialize, write_single_csv
-from tessera.session import run_folder
+from tessera.session import cut_lineage, run_folder
 from tessera.sources.click import N_FIELDS, labelled
 
 N_HASH = feat.DEFAULT_HASH_BUCKETS
@@ -107,55 +107,37 @@ def _scored_linear(spark: SparkSession, df: DataFrame, model: LinearModel,
 
 
 def _onehot_splits(spark: SparkSession, data_dir: str, weights=None, seed=42):
-    """Labelled rows with their split, the train dictionary, and the one-hot encoding."""
+    """The train dictionary, and the one-hot encoding of all labelled rows with their split; both are stored."""
     rows = labelled_with_split(spark, data_dir, weights, seed)
-    dictionary = feat.onehot_dictionary(rows.where(F.col("split") == "train"))
-    encoded = feat.onehot_encode(rows, dictionary)
-    split_of = rows.select("row_id", "split").dropDuplicates(["row_id"])
-    return dictionary, encoded.join(split_of, "row_id")
+    dictionary = cut_lineage(feat.onehot_dictionary(rows.where(F.col("split") == "train")))
+    return dictionary, cut_lineage(feat.onehot_encode(rows, dictionary, keep=("label", "split")))
 
 
-def _fit_onehot_gd(spark: SparkSession, data_dir: str):
+def _fit_onehot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dictionary, encoded rows and the table of fitted weights: 50 steps of 10/sqrt(t), L2 1e-6."""
     dictionary, encoded = _onehot_splits(spark, data_dir)
-    dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    size = dictionary.count()
-    model = train_logistic_gd(encoded.where(F.col("split") == "train"), size, iterations=50,
-                              step=10.0, reg=1e-6, intercept=True, values=None)
-    return dictionary, encoded, model
+    with WideRows(encoded.where(F.col("split") == "train")) as train:
+        return dictionary, encoded, fit_wide_logistic(train, dictionary, iterations=50, step=10.0, reg=1e-6)
 
 
 def click_onehot_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-descent logistic regression (50 steps of 10/sqrt(t), L2 1e-6) on one-hot
     features from a train-only dictionary; per split the base-rate and model log loss."""
-    dictionary, encoded, model = _fit_onehot_gd(spark, data_dir)
-    try:
-        scored = _scored_linear(spark, encoded, model, values=None)
-        losses = scored.withColumn("_ll", row_log_loss(F.col("probability"), F.col("label"))).groupBy(
+    _, encoded, weights = _fit_onehot(spark, data_dir)
+    with WideRows(encoded, ("label", "split")) as rows:
+        losses = rows.margins(weights).withColumn("_ll", row_log_loss(clamped_sigmoid(F.col("margin")), F.col("label"))).groupBy(
             "split").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("_ll").alias("model_log_loss"))
         base = baseline_by_split(encoded.select("split", "label")).select("split", "baseline_log_loss")
         report = losses.join(base, "split").select("split", "n_rows", "baseline_log_loss", "model_log_loss")
         return materialize(spark, report, "click_onehot_logistic")
-    finally:
-        encoded.unpersist()
-        dictionary.unpersist()
 
 
 def click_smallest_weights(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` dictionary features with the lowest weights of the one-hot model."""
-    dictionary, encoded, model = _fit_onehot_gd(spark, data_dir)
-    try:
-        w = model.weights
-        kth = np.partition(w, min(k, len(w)) - 1)[min(k, len(w)) - 1]
-        cand = np.nonzero(w <= kth)[0]
-        cands = spark.createDataFrame([(int(i), float(w[i])) for i in cand], "idx long, weight double")
-        picked = dictionary.join(F.broadcast(cands), "idx").orderBy("weight", "field", "value").limit(k)
-        ranked = picked.withColumn("rank", F.row_number().over(
-            Window.orderBy("weight", "field", "value")).cast("int"))  # at most k rows
-        return materialize(spark, ranked.select("rank", "field", "value", "weight"), "click_smallest_weights")
-    finally:
-        encoded.unpersist()
-        dictionary.unpersist()
+    dictionary, _, weights = _fit_onehot(spark, data_dir)
+    lowest = dictionary.join(weights, "idx").orderBy("weight", "field", "value").limit(k)
+    ranked = lowest.withColumn("rank", F.row_number().over(Window.orderBy("weight", "field", "value")).cast("int"))  # at most k rows
+    return materialize(spark, ranked.select("rank", "field", "value", "weight"), "click_smallest_weights")
 
 
 LOGISTIC_GRID = [(1.0, 1e-6), (1.0, 1e-3), (10.0, 1e-6), (10.0, 1e-3)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import read_table, run_folder
@@ -30,9 +30,8 @@ def loss_runs_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per method, every test run whose rounded loss equals the method's lowest."""
     r = _rounded(read_table(spark, data_dir, LOSS)).where(
         (F.col("is_train") == 0) & F.col("average_loss").isNotNull())
-    w = Window.partitionBy("method")
-    return r.withColumn("_min", F.min("average_loss").over(w)).where(
-        F.col("average_loss") == F.col("_min")).select("method", "passes", "learning_rate", "average_loss")
+    lowest = r.groupBy("method").agg(F.min("average_loss").alias("average_loss"))
+    return r.join(lowest, ["method", "average_loss"]).select("method", "passes", "learning_rate", "average_loss")
 
 
 def loss_runs_grid(spark: SparkSession, data_dir: str) -> DataFrame:
