@@ -375,21 +375,3 @@ def click_neural_classifier(spark: SparkSession, data_dir: str, n_buckets: int =
                            "click_neural_classifier")
     finally:
         data.unpersist()
-
-
-def click_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the flagship hashed model, save it, reload it, and score the unlabelled day:
-    probability of a click and the 0/1 class (probability > 0.5), written as a table."""
-    from pyspark.ml.classification import LogisticRegressionModel
-    base = run_folder(spark, "click_batch_scoring")
-    train = _hashed_splits(spark, data_dir).where(F.col("split") == "train")
-    LogisticRegression(featuresCol="features", labelCol="label_d", regParam=1e-4,
-                       standardization=False, maxIter=100).fit(train).write().save(f"{base}/model")
-    model = LogisticRegressionModel.load(f"{base}/model")
-    unlabelled = click_rows(spark, data_dir).where(F.col("label").isNull())
-    hashed = feat.hash_features(unlabelled, N_HASH).withColumn(
-        "features", sparse_vector(N_HASH, F.col("indices"), F.col("values")))
-    scored = probability_of_click(model.transform(hashed)).select(
-        "row_id", "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("predicted"))
-    scored.write.parquet(f"{base}/scores")
-    return spark.read.parquet(f"{base}/scores")
