@@ -26,7 +26,7 @@ from tessera.operators.wide_logistic import WideRows, fit_wide_logistic
 from tessera.plans.click_formats import capped_onehot_rows
 from tessera.plans.click_profile import baseline_by_split, click_rows, labelled_with_split
 from tessera.plans.common import materialize, write_single_csv
-from tessera.session import cut_lineage, run_folder
+from tessera.session import cut_lineage, run_folder, spread
 from tessera.sources.click import N_FIELDS, labelled
 
 N_HASH = feat.DEFAULT_HASH_BUCKETS
@@ -34,7 +34,7 @@ N_HASH = feat.DEFAULT_HASH_BUCKETS
 
 def _hashed_splits(spark: SparkSession, data_dir: str, n_buckets: int = N_HASH,
                    with_vector: bool = True) -> DataFrame:
-    rows = labelled_with_split(spark, data_dir)
+    rows = spread(labelled_with_split(spark, data_dir))
     hashed = feat.hash_features(rows, n_buckets, keep=("row_id", "label", "split"))
     if with_vector:
         hashed = hashed.withColumn("features", sparse_vector(n_buckets, F.col("indices"), F.col("values")))
@@ -93,7 +93,7 @@ def click_logistic_gd_steps(spark: SparkSession, data_dir: str, steps: int = 3,
                             reg: float = 1e-6, n_buckets: int = N_HASH) -> DataFrame:
     """Exactly ``steps`` full-batch gradient-descent steps on all labelled rows; the final
     non-zero bucket weights and the intercept (bucket -1)."""
-    rows = labelled(click_rows(spark, data_dir))
+    rows = spread(labelled(click_rows(spark, data_dir)))
     hashed = feat.hash_features(rows, n_buckets)
     model = train_logistic_gd(hashed, n_buckets, steps, step, reg, intercept=True)
     return materialize(spark, model.weights_frame(spark), "click_logistic_gd_steps")
@@ -313,7 +313,7 @@ def click_time_holdout_auc(spark: SparkSession, data_dir: str, n_buckets: int =
                            iterations: int = 100, step: float = 5.0, fraction: float = 0.2,
                            reg: float = 1e-6) -> DataFrame:
     """Mini-batch gradient descent on days 0-21 (hashed features), AUC of probabilities on day 22."""
-    rows = labelled(click_rows(spark, data_dir)).where(F.col("day") <= 22)
+    rows = spread(labelled(click_rows(spark, data_dir)).where(F.col("day") <= 22))
     hashed = feat.hash_features(rows, n_buckets, keep=("row_id", "label", "day")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

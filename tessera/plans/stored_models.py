@@ -21,7 +21,7 @@ from tessera.operators.ordering import global_row_number
 from tessera.plans.click_models import probability_of_click
 from tessera.plans.click_profile import click_rows, labelled_with_split
 from tessera.plans.common import materialize
-from tessera.session import run_folder
+from tessera.session import run_folder, spread
 
 ENCODING = "hashed-fields-1"
 #: Probabilities are pooled to this many levels before calibration, which bounds the map.
@@ -62,7 +62,7 @@ def store_click_model(spark: SparkSession, data_dir: str, folder: str | None = N
                       buckets: int = DEFAULT_HASH_BUCKETS, threshold: float = 0.5) -> str:
     """Fit L2 logistic regression on hashed train rows, calibrate it on validation rows, and store both; returns the folder."""
     folder = folder or run_folder(spark, "click_model")
-    hashed = hash_features(labelled_with_split(spark, data_dir), buckets, keep=("label", "split")).where("split <> 'test'")
+    hashed = hash_features(spread(labelled_with_split(spark, data_dir)), buckets, keep=("label", "split")).where("split <> 'test'")
     data = hashed.select("split", F.col("label").cast("double"), sparse_vector(buckets, F.col("indices"), F.col("values")).alias(
         "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:

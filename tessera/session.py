@@ -50,6 +50,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over the shuffle partitions, before costly work on each row.
+
+    A scan has as many tasks as its files have row groups, which may be few; raw rows are also smaller than their features.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write a table to the run folder and read it back.
 
