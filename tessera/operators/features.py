@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import md5_mod
+from tessera.functions.hashing import bind, md5_mod
 from tessera.functions.hexcodes import valid_hex_token
 from tessera.operators.joins import join_by_frequent_keys
 from tessera.operators.ordering import global_row_number
@@ -74,30 +74,21 @@ def hashed_tokens() -> Column:
 
 
 def _run_lengths(sorted_buckets: Column) -> Column:
-    """struct(idx, val): distinct values of a sorted array and how often each occurs.
+    """struct(idx, val): distinct values of a sorted, non-empty array and how often each occurs."""
+    def counted(buckets: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(buckets) - 1), lambda i: (i == 0) | (F.get(buckets, i) != F.get(buckets, i - 1)))
+        return bind(starts, lambda at: F.struct(
+            F.transform(at, lambda i: F.get(buckets, i)).alias("idx"),
+            F.transform(at, lambda i, k: (F.coalesce(F.get(at, k + 1), F.size(buckets)) - i).cast("double")).alias("val")))
 
-    One left-to-right pass; the (expensive) input array is referenced once, so the
-    optimizer cannot inline and re-evaluate it per element.
-    """
-    empty = F.struct(F.array().cast("array<int>").alias("idx"), F.array().cast("array<double>").alias("val"))
-
-    def step(acc, b):
-        n = F.size(acc["idx"])
-        same = (n > 0) & (F.element_at(acc["idx"], -1) == b)
-        bumped = F.struct(acc["idx"].alias("idx"), F.concat(
-            F.slice(acc["val"], 1, n - 1), F.array(F.element_at(acc["val"], -1) + F.lit(1.0))).alias("val"))
-        appended = F.struct(F.concat(acc["idx"], F.array(b)).alias("idx"),
-                            F.concat(acc["val"], F.array(F.lit(1.0))).alias("val"))
-        return F.when(same, bumped).otherwise(appended)
-
-    return F.aggregate(sorted_buckets, empty, step)
+    return bind(sorted_buckets, counted)
 
 
 def hash_features(df: DataFrame, n_buckets: int = DEFAULT_HASH_BUCKETS,
                   keep: Sequence[str] = ("row_id", "label")) -> DataFrame:
     """Hash each row into ``n_buckets`` buckets: ascending distinct MD5 buckets (``indices``)
     and the number of the row's distinct tokens in each (``values``). Map-only, no shuffle."""
-    buckets = F.array_sort(F.transform(hashed_tokens(), lambda t: md5_mod(t, n_buckets)))
+    buckets = F.sort_array(F.transform(hashed_tokens(), lambda t: md5_mod(t, n_buckets)))
     return df.select(*keep, _run_lengths(buckets).alias("_h")).select(
         *keep, F.col("_h.idx").alias("indices"), F.col("_h.val").alias("values"))
 
