@@ -318,6 +318,31 @@ def fixed_factor_probe_rmse(spark: SparkSession, data_dir: str, offset: float =
     return out.withColumn("error", F.col("predicted") - F.col("rating"))
 
 
+def rating_offset_predictions(spark: SparkSession, data_dir: str, shrink: float = 10.0) -> DataFrame:
+    """Probe ratings predicted as the mean training rating plus an item's and a user's offset: the yardstick for factor models.
+
+    An offset is the sum of what is left of its training ratings over their number plus ``shrink``, so few ratings move it
+    little; without any it is 0. The root mean squared error is written as a one-line report.
+    """
+    split = cut_lineage(split_by_probe(ratings_table(spark, data_dir), probe_pairs(spark, data_dir)))
+    training = split.where(~F.col("in_probe")).select("user_id", "item_id", "rating")
+    mean = training.agg(F.avg("rating").alias("mean")).where(F.col("mean").isNotNull())  # at most one row
+
+    def offsets(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg((F.sum("left") / (F.count("left") + shrink)).alias(name))
+
+    left = training.crossJoin(F.broadcast(mean)).select("user_id", "item_id", (F.col("rating") - F.col("mean")).alias("left"))
+    items = cut_lineage(offsets(left, "item_id", "item_offset"))
+    users = offsets(left.join(items, "item_id").withColumn("left", F.col("left") - F.col("item_offset")), "user_id", "user_offset")
+    probe = split.where(F.col("in_probe")).select("user_id", "item_id", F.col("rating").cast("double")).crossJoin(F.broadcast(mean))
+    predicted = F.col("mean") + F.coalesce("item_offset", F.lit(0.0)) + F.coalesce("user_offset", F.lit(0.0))
+    out = materialize(spark, probe.join(items, "item_id", "left").join(users, "user_id", "left").select(
+        "user_id", "item_id", "rating", predicted.alias("predicted")), "rating_offset_predictions")
+    error = out.agg(F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2)).alias("rmse"))
+    write_single_csv(error, f"{run_folder(spark, 'rating_offset_predictions')}/report")
+    return out
+
+
 def refit_recommend_for_new_user(spark: SparkSession, data_dir: str, new_ratings: DataFrame,
                                  n: int = TOP_N, threshold: int = MIN_RATINGS) -> DataFrame:
     """Validate a new user's (item_id, rating) table, append it to the ratings, refit ALS and

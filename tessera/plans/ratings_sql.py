@@ -112,6 +112,14 @@ SELECT user_id, item_id, rating, {_DOT} + 3.6 AS predicted, {_DOT} + 3.6 - ratin
 FROM ({PROBE_SPLIT}) WHERE in_probe
 """
 
+OFFSET_PREDICTIONS = f"""
+WITH s AS ({PROBE_SPLIT}), t AS (SELECT * FROM s WHERE NOT in_probe), m AS (SELECT avg(rating) AS mean FROM t HAVING count(*) > 0),
+i AS (SELECT item_id, sum(rating - mean) / (count(*) + 10) AS item_offset FROM t, m GROUP BY item_id),
+u AS (SELECT user_id, sum(rating - mean - item_offset) / (count(*) + 10) AS user_offset FROM t JOIN i USING (item_id), m GROUP BY user_id)
+SELECT user_id, item_id, CAST(rating AS DOUBLE) AS rating, mean + coalesce(item_offset, 0) + coalesce(user_offset, 0) AS predicted
+FROM s LEFT JOIN i USING (item_id) LEFT JOIN u USING (user_id), m WHERE in_probe
+"""
+
 LENS_DESCRIBE = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count({c}) AS n, avg({c}) AS mean, "
     f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev, "

@@ -43,6 +43,7 @@ CASES = {
     "unrated_candidates": (ratings.unrated_candidates, ratings_sql.UNRATED_CANDIDATES),
     "top_n_fixed": (ratings.top_n_fixed_factors, ratings_sql.TOP_N_FIXED),
     "fixed_factor_probe": (ratings.fixed_factor_probe_rmse, ratings_sql.FIXED_FACTOR_PROBE),
+    "offset_predictions": (ratings.rating_offset_predictions, ratings_sql.OFFSET_PREDICTIONS),
     "lens_describe": (ratings.lens_describe_columns, ratings_sql.LENS_DESCRIBE),
     "lens_upsert": (ratings.lens_ratings_upsert, ratings_sql.LENS_UPSERT),
     "loss_rounded": (loss_runs.loss_runs_rounded, loss_runs_sql.LOSS_RUNS_ROUNDED),
