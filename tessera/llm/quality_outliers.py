@@ -4,6 +4,8 @@ A text's statistics are set against what is usual for its language and source. W
 comes from the subset of three quarters of a group's texts whose covariance matrix has the
 smallest determinant, so that junk in a group does not widen its own limits. The subset is
 found by concentration steps from two starts, each a plain aggregation over all groups at once.
+A group's estimate leans towards that of its language, and this towards that of all texts, the
+more the fewer texts it has.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ WINDOW = 5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-#: Share of a group that its estimate rests on, concentration steps, and the smallest group judged by itself.
+#: Share of a group that its estimate rests on, concentration steps, and how many texts weigh as much as the wider group's estimate.
 SUBSET = 0.75
 STEPS = 3
-SMALLEST_GROUP = 100
+LEANING = 1000
 
 #: Normal deviate of the chi-square quantile beyond which a text is an outlier.
 CUT_DEVIATE = 8.0
@@ -99,53 +101,102 @@ def _chi_square(p: int, deviate: float) -> float:
     return p * (1 - 2 / (9 * p) + deviate * (2 / (9 * p)) ** 0.5) ** 3
 
 
-def robust_distances(vectors: DataFrame, features: dict[str, float], folder: str) -> DataFrame:
-    """Squared Mahalanobis distance of every row from the minimum-covariance-determinant estimate of its ``group``.
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table of groups and read it back, so that joins know its size and broadcast it only if it is small."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    ``vectors`` has ``group`` and the columns of ``features``, whose values are the least standard
-    deviations. Distances are scaled so that each group's median is that of a normal
-    distribution, unless that would stretch them. Adds column ``distance``.
-    """
-    spark, names, p = vectors.sparkSession, list(features), len(features)
-    pairs = [(j, i) for i in range(p) for j in range(i + 1)]
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+def _factors(columns: list[str], features: dict[str, float]) -> list[Column]:
+    """``columns`` with the Cholesky factor ``l*`` and ``log_det`` of the covariances ``c*``."""
+    p = len(features)
+    least = list(features.values())
+    low, log_det = _inverse_root({(j, i): F.col(f"c{j}_{i}") + (F.lit(least[i] ** 2) if i == j else 0)
+                                  for i in range(p) for j in range(i + 1)}, p)
+    return [*(F.col(c) for c in columns), *(x.alias(f"l{i}_{j}") for (i, j), x in low.items()), log_det.alias("log_det")]
+
+
+def _distance(names: list[str]) -> Column:
+    """Squared Mahalanobis distance of a row from the mean ``m*`` and factor ``l*`` beside it."""
+    solved: list[Column] = []
+    for i, c in enumerate(names):
+        rest = reduce(lambda a, k: a - F.col(f"l{i}_{k}") * solved[k], range(i), F.col(c) - F.col(f"m{i}"))
+        solved.append(rest / F.col(f"l{i}_{i}"))
+    return reduce(lambda a, b: a + b, (z * z for z in solved))
+
+
+def robust_estimates(vectors: DataFrame, features: dict[str, float], folder: str) -> DataFrame:
+    """Minimum-covariance-determinant estimate of every ``group``: its size ``n``, mean ``m*`` and covariances ``c*``.
+
+    ``features`` names the columns to compare, with the least standard deviation of each.
+    """
+    names, p = list(features), len(features)
 
     def estimate(rows: DataFrame, name: str) -> DataFrame:
-        """Mean, Cholesky factor and determinant of each group and start."""
+        """Mean, covariances, Cholesky factor and determinant of each group and start."""
         sums = rows.groupBy("group", "start").agg(
             *(F.avg(c).alias(f"m{i}") for i, c in enumerate(names)),
-            *(F.covar_pop(names[j], names[i]).alias(f"c{j}_{i}") for j, i in pairs))
-        cov = {(j, i): F.col(f"c{j}_{i}") + (F.lit(features[names[i]] ** 2) if i == j else 0) for j, i in pairs}
-        low, log_det = _inverse_root(cov, p)
-        return stored(sums.select("group", "start", *(f"m{i}" for i in range(p)),
-                                  *(x.alias(f"l{i}_{j}") for (i, j), x in low.items()), log_det.alias("log_det")), name)
-
-    def distance() -> Column:
-        solved: list[Column] = []
-        for i, c in enumerate(names):
-            rest = reduce(lambda a, k: a - F.col(f"l{i}_{k}") * solved[k], range(i), F.col(c) - F.col(f"m{i}"))
-            solved.append(rest / F.col(f"l{i}_{i}"))
-        return reduce(lambda a, b: a + b, (z * z for z in solved))
-
-    def nearest(rows: DataFrame) -> DataFrame:
+            *(F.covar_pop(names[j], names[i]).alias(f"c{j}_{i}") for i in range(p) for j in range(i + 1)))
+        return _stored(sums.select(*_factors(sums.columns, features)), f"{folder}/{name}")
+
+    def nearest(rows: DataFrame, name: str) -> DataFrame:
         limits = rows.groupBy("group", "start").agg(F.percentile_approx("distance", SUBSET, 1000).alias("limit"))
-        return rows.join(limits, ["group", "start"]).where("distance <= limit")
+        return rows.join(_stored(limits, f"{folder}/limit_{name}"), ["group", "start"]).where("distance <= limit")
 
-    middle = stored(vectors.groupBy("group").agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in names)), "middle")
+    middle = _stored(vectors.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in names)),
+                     f"{folder}/middle")
     off = vectors.join(middle, "group")
     off = off.select("group", *names, *(F.abs((F.col(c) - F.col(f"mid_{c}")) / features[c]).alias(f"off_{c}") for c in names))
     starts = F.array(F.struct(F.lit(0).alias("start"), reduce(lambda a, b: a + b, (F.col(f"off_{c}") for c in names)).alias("distance")),
                      F.struct(F.lit(1).alias("start"), F.greatest(*(F.col(f"off_{c}") for c in names)).alias("distance")))
-    found = estimate(nearest(off.select("group", *names, F.inline(starts))), "step0")
+    found = estimate(nearest(off.select("group", *names, F.inline(starts)), "step0"), "step0")
     for step in range(1, STEPS + 1):
-        found = estimate(nearest(vectors.join(found, "group").select("group", "start", *names, distance().alias("distance"))), f"step{step}")
-    best = found.groupBy("group").agg(F.min_by(F.struct(*found.columns[1:]), F.struct("log_det", "start")).alias("best")).select("group", "best.*")
-    far = vectors.join(best, "group").withColumn("distance", distance())
-    scale = far.groupBy("group").agg((F.percentile_approx("distance", 0.5, 1000) / _chi_square(p, 0.0)).alias("scale"))
-    return far.join(scale, "group").select(*vectors.columns, (F.col("distance") / F.greatest("scale", F.lit(1.0))).alias("distance"))
+        rows = vectors.join(found, "group").select("group", "start", *names, _distance(names).alias("distance"))
+        found = estimate(nearest(rows, f"step{step}"), f"step{step}")
+    best = found.groupBy("group").agg(F.min_by(F.struct(*found.columns[2:]), F.struct("log_det", "start")).alias("best"))
+    return best.join(middle.select("group", "n"), "group").select("group", "n", *(F.col(f"best.{c}") for c in found.columns[2:] if c[0] in "mc"))
+
+
+def robust_distances(vectors: DataFrame, features: dict[str, float], folder: str) -> DataFrame:
+    """Squared Mahalanobis distance of every row from the robust estimate of its groups.
+
+    ``groups`` lists the groups of a row from the widest to its own. An estimate is that of a
+    mixture: of n texts of the group and ``LEANING`` drawn from the wider one. No size switches
+    anything, and a small group that differs from the rest is not rejected for that alone.
+    Distances are scaled so that their median is that of a normal distribution, unless that would
+    stretch them; the medians lean in the same way. Adds column ``distance``.
+    """
+    names, p = list(features), len(features)
+    levels = len(vectors.select("groups").schema["groups"].dataType.names)
+    own = F.col("groups").getField(f"g{levels - 1}")
+    every = F.explode(F.array(*(F.col(f"groups.g{k}") for k in range(levels))))
+    estimates = _stored(robust_estimates(vectors.select(every.alias("group"), *names), features, folder), f"{folder}/estimates")
+
+    kin = vectors.select("groups.*").distinct()
+    for k in range(levels):
+        kin = kin.join(estimates.select(F.col("group").alias(f"g{k}"), F.struct("*").alias(f"e{k}")), f"g{k}")
+    share = lambda k: F.col(f"e{k}.n") / (F.col(f"e{k}.n") + LEANING)
+    kin = _stored(kin.select(F.col(f"g{levels - 1}").alias("own"), *(share(k).alias(f"w{k}") for k in range(1, levels)),
+                             *(f"e{k}" for k in range(levels))), f"{folder}/kin")
+    leaning = kin.select("*", *(F.col(f"e0.{c}").alias(c) for c in estimates.columns[2:]))
+    for k in range(1, levels):
+        w, apart = F.col(f"w{k}"), [F.col(f"e{k}.m{i}") - F.col(f"m{i}") for i in range(p)]
+        leaning = leaning.select(*kin.columns,
+                                 *((F.col(f"m{i}") + w * apart[i]).alias(f"m{i}") for i in range(p)),
+                                 *((w * F.col(f"e{k}.c{j}_{i}") + (1 - w) * F.col(f"c{j}_{i}") + w * (1 - w) * apart[j] * apart[i]).alias(f"c{j}_{i}")
+                                   for i in range(p) for j in range(i + 1)))
+    leaning = _stored(leaning.drop(*(f"e{k}" for k in range(levels))), f"{folder}/leaning")
+    leaning = _stored(leaning.select(*_factors(leaning.columns, features)), f"{folder}/factors")
+    far = vectors.withColumn("own", own).join(leaning, "own").withColumn("distance", _distance(names))
+
+    medians = _stored(far.select(every.alias("group"), "distance").groupBy("group")
+                      .agg((F.percentile_approx("distance", 0.5, 1000) / _chi_square(p, 0.0)).alias("scale")), f"{folder}/medians")
+    scales = kin.select("own", *(F.col(f"e{k}.group").alias(f"g{k}") for k in range(levels)), *(f"w{k}" for k in range(1, levels)))
+    for k in range(levels):
+        scales = scales.join(medians.select(F.col("group").alias(f"g{k}"), F.col("scale").alias(f"s{k}")), f"g{k}")
+    scale = reduce(lambda wide, k: F.col(f"w{k}") * F.col(f"s{k}") + (1 - F.col(f"w{k}")) * wide, range(1, levels), F.col("s0"))
+    scales = _stored(scales.select("own", scale.alias("scale")), f"{folder}/scales")
+    return far.join(scales, "own").select(*vectors.columns, (F.col("distance") / F.greatest("scale", F.lit(1.0))).alias("distance"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -153,31 +204,24 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` is true for under 10 words or over 20 % repeated ones. Of the others, a
     text is rejected if its statistics lie far outside what is usual for its language and
-    source. Groups under ``SMALLEST_GROUP`` texts are judged with the rest of their language,
-    and languages under it together. A null text has no words and fails; null language
-    and source are groups like others. Returns the columns of ``text_statistics`` without
-    language and source, then ``base_failed, kept, distance`` (null if ``base_failed``).
+    source; the fewer texts these have, the more the rest of the language and all other texts
+    count. A null text has no words and fails; null language and source are groups like others.
+    Returns the columns of ``text_statistics`` without language and source, then
+    ``base_failed, kept, distance`` (null if ``base_failed``).
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "quality_outliers")
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     text_statistics(docs).withColumn("base_failed", failed).write.parquet(f"{folder}/statistics")
     rows = spark.read.parquet(f"{folder}/statistics")
-    judged = rows.where("not base_failed")
-    own = judged.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = own.where(F.col("n") < SMALLEST_GROUP).groupBy("lang").agg(F.sum("n").alias("rest"))
-    groups = (own.alias("o").join(small.alias("s"), F.col("o.lang").eqNullSafe(F.col("s.lang")), "left")
-              .select(F.col("o.lang").alias("g_lang"), F.col("o.source").alias("g_source"),
-                      F.when(F.col("n") >= SMALLEST_GROUP, F.struct(F.lit(2).alias("level"), F.col("o.lang").alias("lang"), F.col("o.source").alias("source")))
-                      .when(F.col("rest") >= SMALLEST_GROUP, F.struct(F.lit(1).alias("level"), F.col("o.lang").alias("lang"), F.lit(None).cast("string").alias("source")))
-                      .otherwise(F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")))
-                      .alias("group")))
     words = F.col("n_words") + 20  # so that a short text's shares are not judged by one word
-    vectors = (judged.join(groups, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")))
-               .select(F.to_json("group").alias("group"), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                       F.log((F.col("word_chars") + 100) / words).alias("word_length"), F.sqrt(F.col("n_symbols") / words).alias("symbols"),
-                       F.sqrt(F.col("n_dup_lines") / words).alias("repeated_lines"), F.sqrt(F.col("n_repeat_words") / words).alias("repeated_words")))
+    named = lambda level, *names: F.to_json(F.struct(F.lit(level).alias("level"), *names)).alias(f"g{level}")
+    groups = F.struct(named(0), named(1, "lang"), named(2, "lang", "source"))  # from the widest to a text's own; nulls are left out of the names
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    vectors = rows.where("not base_failed").select(
+        groups.alias("groups"), *columns,
+        F.log((F.col("word_chars") + 100) / words).alias("word_length"), F.sqrt(F.col("n_symbols") / words).alias("symbols"),
+        F.sqrt(F.col("n_dup_lines") / words).alias("repeated_lines"), F.sqrt(F.col("n_repeat_words") / words).alias("repeated_words"))
     far = robust_distances(vectors, FEATURES, folder)
     return (far.select(*columns, (F.col("distance") <= _chi_square(len(FEATURES), CUT_DEVIATE)).alias("kept"), "distance")
             .unionAll(rows.where("base_failed").select(*columns, F.lit(False), F.lit(None).cast("double"))))
