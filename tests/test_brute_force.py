@@ -3,8 +3,13 @@
 import hashlib
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions.scoring import clamped_sigmoid
+from tessera.operators.features import hash_features
+from tessera.operators.linear import LinearModel
 from tessera.plans import click_profile
 from tessera.sources.click import CAT_COLS, INT_COLS
 
@@ -67,3 +72,16 @@ def test_roc_points_brute_force(spark, sf):
         fp = sum(1 for s, l in scored if l != 1 and s >= r.probability)
         assert (r.tp, r.fp) == (tp, fp) and r.tpr == tp / P and r.fpr == fp / N
     assert pts[-1].tpr == 1.0 and pts[-1].fpr == 1.0
+
+
+def test_scores_can_be_filtered_and_grouped_at_once(spark):
+    """Made-up rows, hashed and scored in the same query that keeps the scored ones and counts equal scores."""
+    types = ", ".join(f"{c} {'int' if c in INT_COLS else 'string'}" for c in INT_COLS + CAT_COLS)
+    rows = spark.createDataFrame([(k, k % 2, *[k % 3] * 13, *[f"{k % 5:x}"] * 26) for k in range(30)], f"row_id long, label int, {types}")
+    model = LinearModel(np.arange(64.0), -7.0, 2.0)
+    for _ in range(5):
+        scored = model.with_margin(hash_features(rows, 64)).withColumn("probability", clamped_sigmoid(F.col("margin") / 1000))
+        points = scored.where("label is not null and probability is not null").groupBy("probability").count().collect()
+        assert len(points) == 15 and sum(r["count"] for r in points) == 30
+    got = {r.row_id: r.margin for r in scored.collect()}
+    assert got == {r.row_id: (sum(b * n for b, n in _buckets(r, 64).items()) - 7) / 2 for r in rows.collect()}
