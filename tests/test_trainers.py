@@ -46,6 +46,19 @@ def test_batches_cover_all_rows_once_and_are_never_empty(spark, rows):
         assert fit_linear(none, [(1.0, 0.0)], 5)[0].intercept == 1
 
 
+def test_large_gradients_reach_the_driver_once(spark, rows, monkeypatch):
+    size, sent = 100_000, []
+    df = spark.createDataFrame(rows, "label int, indices array<int>")
+    with Examples(df, size, None) as examples:
+        collect = type(df).collect
+        monkeypatch.setattr(type(df), "collect", lambda self: sent.append(collect(self)) or sent[-1])
+        total = examples.gradients(np.zeros((size + 1, 4)), False, 0, len(rows))
+    assert sum(len(r.total) for r in sent[0]) == total.nbytes
+    x = np.array([[float(k in i) for k in range(12)] + [1.0] for _, i in rows])
+    want = x.T @ (0.5 - np.array([label for label, _ in rows]))
+    assert np.append(total[:12], total[-1:], axis=0) == pytest.approx(np.repeat(want[:, None], 4, axis=1)) and not total[12:-1].any()
+
+
 def test_baseline_where_all_or_none_click(spark):
     rows = [("train", 1), ("test", 1), ("other", 0)]
     got = {r.split: r.baseline_log_loss for r in baseline_by_split(spark.createDataFrame(rows, "split string, label int")).collect()}
