@@ -3,12 +3,15 @@ encodings, MD5 feature hashing, capped one-hot and scaled/folded encodings."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from tessera.functions.hashing import bind, md5_mod
 from tessera.functions.hexcodes import valid_hex_token
 from tessera.operators.joins import join_by_frequent_keys
 from tessera.operators.ordering import global_row_number
@@ -66,31 +69,48 @@ def onehot_encode(rows: DataFrame, dictionary: DataFrame, strict: bool = False,
 
 # ---------------------------------------------------------------- hashing
 
-def hashed_tokens() -> Column:
-    """Distinct tokens value + field number (no separator) of the 39 fields."""
-    texts = feature_texts()
-    tokens = F.transform(texts, lambda v, i: F.concat(v, i.cast("string")))
-    return F.array_distinct(tokens)
+def _hashed_rows(texts: pa.ListArray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many buckets each row has, the rows' ascending buckets, and the number of distinct tokens in each.
 
-
-def _run_lengths(sorted_buckets: Column) -> Column:
-    """struct(idx, val): distinct values of a sorted, non-empty array and how often each occurs."""
-    def counted(buckets: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(buckets) - 1), lambda i: (i == 0) | (F.get(buckets, i) != F.get(buckets, i - 1)))
-        return bind(starts, lambda at: F.struct(
-            F.transform(at, lambda i: F.get(buckets, i)).alias("idx"),
-            F.transform(at, lambda i, k: (F.coalesce(F.get(at, k + 1), F.size(buckets)) - i).cast("double")).alias("val")))
-
-    return bind(sorted_buckets, counted)
+    A token is a field's text followed by the field's number. Each is hashed once, however many rows hold it.
+    """
+    flat, numbers = texts.flatten(), {}
+    tokens = np.empty((len(texts), N_FIELDS), "i8")
+    for i in range(N_FIELDS):
+        coded = flat.take(pa.array(np.arange(i, len(flat), N_FIELDS))).dictionary_encode()
+        own = [numbers.setdefault(text + str(i).encode(), len(numbers)) for text in coded.dictionary.to_pylist()]
+        tokens[:, i] = np.array(own, "i8")[coded.indices.to_numpy()]
+    tokens.sort(axis=1)
+    again = tokens[:, 1:] == tokens[:, :-1]
+    tokens[:, 1:][again] = len(numbers)  # beyond the last bucket
+    buckets = np.array([*(int.from_bytes(hashlib.md5(t).digest()) % n_buckets for t in numbers), n_buckets], "i8")[tokens]
+    buckets.sort(axis=1)
+    starts = np.ones(buckets.shape, bool)
+    starts[:, 1:] = buckets[:, 1:] != buckets[:, :-1]
+    at = np.flatnonzero(starts)
+    found, counts = buckets.ravel()[at], np.diff(np.append(at, buckets.size))
+    real = found < n_buckets
+    return (starts & (buckets < n_buckets)).sum(axis=1), found[real], counts[real]
 
 
 def hash_features(df: DataFrame, n_buckets: int = DEFAULT_HASH_BUCKETS,
                   keep: Sequence[str] = ("row_id", "label")) -> DataFrame:
     """Hash each row into ``n_buckets`` buckets: ascending distinct MD5 buckets (``indices``)
     and the number of the row's distinct tokens in each (``values``). Map-only, no shuffle."""
-    buckets = F.sort_array(F.transform(hashed_tokens(), lambda t: md5_mod(t, n_buckets)))
-    return df.select(*keep, _run_lengths(buckets).alias("_h")).select(
-        *keep, F.col("_h.idx").alias("indices"), F.col("_h.val").alias("values"))
+    if not 0 < n_buckets <= 2**31:
+        raise ValueError("bucket count must be in 1..2^31")
+    rows = df.select(*keep, feature_texts().cast("array<binary>").alias("_texts"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, indices, values = _hashed_rows(batch.column("_texts"), n_buckets)
+            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in keep), pa.ListArray.from_arrays(ends, pa.array(indices, pa.int32())),
+                 pa.ListArray.from_arrays(ends, pa.array(values, pa.float64()))], [*keep, "indices", "values"])
+
+    return rows.mapInArrow(hashed, StructType([*(f for f in rows.schema.fields if f.name != "_texts"),
+                                               StructField("indices", ArrayType(IntegerType())), StructField("values", ArrayType(DoubleType()))]))
 
 
 # ---------------------------------------------------------------- capped one-hot
