@@ -31,6 +31,21 @@ def test_click_lines_are_typed_numbered_and_quarantined(spark):
     assert (rows[5].label, rows[5].i1, rows[5].c26) == (0, None, " 007 ")
 
 
+def test_each_click_line_is_split_once(spark, monkeypatch):
+    """Made-up lines, split by a function that counts its calls."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def split(line):
+        calls.add(1)
+        return line.split(",")
+
+    monkeypatch.setattr(click_days, "click_line_fields", split)
+    lines = [",".join([str(k)] * 39) for k in range(20)] + ["1,2"]
+    assert click_days.ingest_click_lines(spark, _text(spark, lines, day=1)).count() == 20
+    assert calls.value == len(lines)
+
+
 def test_unseen_features_match_sql(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     found = click_days.click_unseen_features_by_day(spark, data_dir)
