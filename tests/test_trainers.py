@@ -46,6 +46,20 @@ def test_batches_cover_all_rows_once_and_are_never_empty(spark, rows):
         assert fit_linear(none, [(1.0, 0.0)], 5)[0].intercept == 1
 
 
+@pytest.mark.parametrize("amounts, taken", [((1.0, 2.0, 255.0), 1), ((1.0, 256.0), 8), ((0.5, -1.0), 8)])
+def test_blocks_are_small_and_keep_all_amounts(spark, rows, amounts, taken):
+    valued = [(label, i, [amounts[(k + j) % len(amounts)] for j in range(len(i))]) for k, (label, i) in enumerate(rows)]
+    with Examples(spark.createDataFrame(valued, "label int, indices array<int>, values array<double>"), 12) as examples:
+        got = examples.gradients(np.zeros((13, 1)), False, 0, len(rows))[:-1, 0]
+        stored = examples.blocks.agg(F.sum(F.octet_length("indices")), F.sum(F.octet_length("amounts"))).first()
+    want = np.zeros(12)
+    for label, i, v in valued:
+        want[i] += np.array(v) * (0.5 - label)
+    assert got == pytest.approx(want)
+    features = sum(len(i) for _, i in rows)
+    assert tuple(stored) == (features, taken * features)
+
+
 def test_large_gradients_reach_the_driver_once(spark, rows, monkeypatch):
     size, sent = 100_000, []
     df = spark.createDataFrame(rows, "label int, indices array<int>")
