@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import linear
 from tessera.operators.linear import Examples, fit_linear
 from tessera.plans import digits
 from tessera.plans.click_profile import baseline_by_split
@@ -60,6 +61,20 @@ def test_blocks_are_small_and_keep_all_amounts(spark, rows, amounts, taken):
     assert tuple(stored) == (features, taken * features)
 
 
+def test_steps_on_small_parts_share_a_short_stretch_of_blocks(spark, rows, monkeypatch):
+    monkeypatch.setattr(linear, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(linear, "STEPS_AHEAD", 4)
+    with Examples(spark.createDataFrame(rows, "label int, indices array<int>").repartition(3), 12, None) as examples:
+        zero, seen = np.zeros((13, 1)), []
+        parts = []
+        for k in range(0, 90, 5):
+            parts.append(examples.gradients(zero, False, k, k + 5))
+            seen.append(examples.ahead)
+        assert sum(parts) == pytest.approx(examples.gradients(zero, False, 0, 90))
+        assert len({id(stretch) for stretch in seen}) == 5
+        assert seen[-1].count() < examples.blocks.count() / 2
+
+
 def test_large_gradients_reach_the_driver_once(spark, rows, monkeypatch):
     size, sent = 100_000, []
     df = spark.createDataFrame(rows, "label int, indices array<int>")
