@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import features, wide_logistic
-from tessera.operators.wide_logistic import WideRows, fit_wide_logistic
+from tessera.operators.wide_logistic import WideRows, fit_wide, fit_wide_logistic
 from tessera.plans import click_models
 from tessera.sources.click import FEATURE_COLS, INT_COLS
 
@@ -29,6 +29,37 @@ def test_same_weights_and_margins_as_numpy(spark, monkeypatch):
     assert [margins[k][1] for k in range(120)] == pytest.approx((x @ w).tolist(), abs=1e-12)
 
 
+@pytest.mark.parametrize("hinge", [False, True])
+def test_models_of_a_grid_share_their_passes(spark, monkeypatch, hinge):
+    monkeypatch.setattr(wide_logistic, "BLOCK_ROWS", 20)
+    draw = np.random.default_rng(4)
+    rows = [(k, int(draw.integers(2)), sorted(draw.choice(90, draw.integers(0, 9), replace=False).tolist())) for k in range(150)]
+    df = spark.createDataFrame(rows, "row_id long, label int, indices array<long>")
+    x = np.array([[float(k in i) for k in range(90)] + [1.0] for _, _, i in rows])
+    y, grid = np.array([label for _, label, _ in rows]), [(1.0, 0.01), (3.0, 0.5), (1.0, 1e3)]
+    want = []
+    for step, reg in grid:
+        w = np.zeros(91)
+        for t in range(1, 4):
+            margin, eta = x @ w, step / np.sqrt(t)
+            slope = np.where((2 * y - 1) * margin < 1, 1.0 - 2 * y, 0.0) if hinge else 1 / (1 + np.exp(np.minimum(-margin, 700))) - y
+            w = w * (1 - eta * reg) - eta * x.T @ slope / len(y)
+        want.append(x @ w)
+    with WideRows(df.where("row_id < 150"), size=90) as packed, WideRows(df.where("row_id % 3 = 0"), ["row_id"], 90) as others:
+        got = {r.row_id: r.margins for r in others.all_margins(fit_wide(packed, grid, 3, hinge, 0.0)).collect()}
+    assert sorted(got) == list(range(0, 150, 3))
+    for k, margins in got.items():
+        assert margins == pytest.approx([m[k] for m in want], rel=1e-9, abs=1e-9)
+
+
+def test_a_step_moves_few_rows(spark, monkeypatch):
+    """Weights travel as arrays: the rows of a step depend on blocks and parts, not on the features."""
+    monkeypatch.setattr(wide_logistic, "BLOCK_ROWS", 500)
+    df = spark.range(1000).select(F.lit(1).alias("label"), F.array("id", F.col("id") + 1000).alias("indices"))
+    with WideRows(df) as packed:
+        assert packed.gradients(fit_wide(packed, [(1.0, 0.0)], 1)).count() <= 2 * packed.parts
+
+
 def test_no_rows_leave_the_start_weights(spark):
     with WideRows(spark.createDataFrame([], "label int, indices array<long>")) as packed:
         weights = fit_wide_logistic(packed, spark.range(2).withColumnRenamed("id", "idx"), 3, 1.0, 0.0)
