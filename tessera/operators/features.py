@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from tessera.functions.hexcodes import valid_hex_token
-from tessera.operators.joins import join_by_frequent_keys
 from tessera.operators.ordering import global_row_number
 from tessera.session import cut_lineage
 from tessera.sources.click import CAT_COLS, INT_COLS, N_FIELDS, feature_texts
 
 DEFAULT_HASH_BUCKETS = 32768
+#: One-hot encoding looks up the distinct values of so many rows at a time; a value's number among them fits two bytes.
+ENCODED_BLOCK_ROWS = 65_536
 
 
 # ---------------------------------------------------------------- pairs and dictionary
@@ -37,34 +38,69 @@ def onehot_dictionary(rows: DataFrame) -> DataFrame:
     return global_row_number(distinct, ["field", "value"], "idx")
 
 
+def _blocks_of_rows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """The rows of a task in tables of ``most`` rows; the last one may have fewer."""
+    held, n = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            part = batch.slice(0, most - n)
+            held, n, batch = [*held, part], n + part.num_rows, batch.slice(part.num_rows)
+            if n == most:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def onehot_encode(rows: DataFrame, dictionary: DataFrame, strict: bool = False,
                   keep: Sequence[str] = ("label",)) -> DataFrame:
     """Sparse 0/1 encoding: ``row_id``, the columns of ``keep``, ``size, indices`` (ascending dictionary indices).
 
-    Unseen (field, value) pairs are ignored, or with ``strict`` make the job fail with
-    a message naming one of them. Frequent pairs find their index in a small broadcast table where they
-    are, and only the others are shuffled to the dictionary. Copies of a row (equal ``row_id`` means
-    equal row) meet in one group, are encoded once and replicated: a last field, which each copy has once, counts them.
+    Unseen (field, value) pairs are ignored, or with ``strict`` make the job fail with a message naming one of them.
+    Rows are packed into blocks that list each of their values once. Only these lists meet the dictionary, which stays
+    a distributed table, so what is joined grows with the distinct values of the blocks and no frequent value fills a task.
     """
-    spark = rows.sparkSession
-    counter = spark.createDataFrame([(N_FIELDS, "", -1)], "field int, value string, idx long")
-    pairs = rows.select("row_id", *keep, F.posexplode(F.concat(feature_texts(), F.array(F.lit("")))).alias("field", "value"))
-    used = pairs.groupBy("field", "value").agg(F.count(F.lit(1)).alias("uses"))
-    known = dictionary.select("field", "value", F.col("idx").cast("long")).unionByName(counter)
+    kept = ["row_id", *keep]
+    types = {c: rows.schema[c].dataType.simpleString() for c in kept}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _blocks_of_rows(batches, ENCODED_BLOCK_ROWS):
+            texts = table.column("_texts").chunk(0).flatten()
+            coded = [texts.take(pa.array(np.arange(i, len(texts), N_FIELDS))).dictionary_encode() for i in range(N_FIELDS)]
+            codes = b"".join(c.indices.to_numpy().astype("u2").tobytes() for c in coded)
+            whole = pa.array([0, table.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([codes], pa.binary()), pa.array([[c.dictionary.to_pylist() for c in coded]], pa.list_(pa.list_(pa.string()))),
+                 *(pa.ListArray.from_arrays(whole, table.column(c).chunk(0)) for c in kept)], ["_codes", "_values", *kept])
+
+    def encode(block: pa.Table, found: pa.Table) -> pa.Table:
+        codes = np.frombuffer(block.column("_codes")[0].as_py(), "u2").reshape(N_FIELDS, -1)
+        unseen = np.iinfo("i8").max
+        known = np.full((N_FIELDS, int(codes.max()) + 1), unseen)
+        known[found.column("field").to_numpy(), found.column("code").to_numpy()] = found.column("idx").to_numpy()
+        indices = np.stack([own.take(code) for own, code in zip(known, codes)], axis=1)
+        indices.sort(axis=1)
+        seen = indices < unseen
+        ends = pa.array(np.append(0, np.cumsum(seen.sum(axis=1))), pa.int32())
+        return pa.table({**{c: block.column(c).combine_chunks().flatten() for c in kept},
+                         "indices": pa.ListArray.from_arrays(ends, pa.array(indices[seen]))})
+
+    lists = "".join(f", `{c}` array<{t}>" for c, t in types.items())
+    blocks = cut_lineage(rows.select(*kept, feature_texts().alias("_texts"))
+                         .mapInArrow(pack, f"_codes binary, _values array<array<string>>{lists}")
+                         .withColumn("_block", F.monotonically_increasing_id()))
+    listed = (blocks.select(F.col("_block").alias("of"), F.posexplode("_values").alias("field", "texts"))
+              .select("of", "field", F.posexplode("texts").alias("code", "value")))
+    idx = F.col("idx").cast("long")
     if strict:
-        unseen = F.raise_error(F.concat(F.lit("unseen feature: field "), F.col("field").cast("string"),
-                                        F.lit(" value '"), F.col("value"), F.lit("'"))).cast("long")
-        lookup = used.join(known, ["field", "value"], "left").withColumn("idx", F.coalesce("idx", unseen))
-    else:
-        lookup = used.join(known, ["field", "value"])
-    found = join_by_frequent_keys(pairs, cut_lineage(lookup), ["field", "value"], "uses")
-    encoded = found.groupBy("row_id").agg(
-        *[F.first(c).alias(c) for c in keep], F.count_if(F.col("idx") < 0).alias("_copies"),
-        F.array_sort(F.collect_set(F.when(F.col("idx") >= 0, F.col("idx")))).alias("indices"))
+        idx = F.coalesce(idx, F.raise_error(F.concat(F.lit("unseen feature: field "), F.col("field").cast("string"),
+                                                     F.lit(" value '"), F.col("value"), F.lit("'"))).cast("long"))
+    found = (listed.join(dictionary.select("field", "value", "idx"), ["field", "value"], "left" if strict else "inner")
+             .select("of", "field", "code", idx.alias("idx")))
+    encoded = blocks.drop("_values").groupBy("_block").cogroup(found.groupBy("of")).applyInArrow(
+        encode, ", ".join([*(f"`{c}` {t}" for c, t in types.items()), "indices array<long>"]))
     size = dictionary.agg(F.count(F.lit(1)).alias("size"))
-    return (encoded.crossJoin(F.broadcast(size))  # one-row table
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select("row_id", *keep, "size", "indices"))
+    return encoded.crossJoin(F.broadcast(size)).select("row_id", *keep, "size", "indices")  # one-row table
 
 
 # ---------------------------------------------------------------- hashing

@@ -84,6 +84,20 @@ def test_encoding_with_frequent_and_rare_values(spark, monkeypatch, one_in):
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
 
 
+def test_encoding_looks_up_the_values_of_a_block_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tessera.operators.features.ENCODED_BLOCK_ROWS", 16)
+    types = ", ".join(f"{c} {'int' if c in INT_COLS else 'string'}" for c in FEATURE_COLS)
+    rows = [(k, k % 2, *(k % 5 if c in INT_COLS else f"{k % 7:x}" for c in FEATURE_COLS)) for k in range(100)]
+    df = spark.createDataFrame(rows, f"row_id long, label int, {types}").coalesce(2)
+    dictionary = features.onehot_dictionary(df)
+    got = features.onehot_encode(df, dictionary)
+    places = {(r.field, r.value): r.idx for r in dictionary.collect()}
+    assert {r.row_id: r.indices for r in got.collect()} == {
+        r[0]: [places[f, str(v) if f < 13 else v] for f, v in enumerate(r[2:])] for r in rows}
+    got.explain()
+    assert "hashpartitioning(row_id" not in capsys.readouterr().out  # rows are never put together from single values
+
+
 def test_onehot_model_beats_the_click_rate(spark, data_root):
     rows = {r.split: r for r in click_models.click_onehot_logistic(spark, f"{data_root}/sf0.01").collect()}
     assert set(rows) == {"train", "validation", "test"}
