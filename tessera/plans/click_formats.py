@@ -85,7 +85,10 @@ def click_log_to_scaled_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{base}/libsvm")
     encoded.select(F.max(F.element_at("pairs", -1)["idx"]).alias("dimension")).coalesce(1).write.csv(
         f"{base}/dimension", header=True)
-    distinct = encoded.dropDuplicates(["row_id"])
+    # few rows are delivered twice; only these are shuffled
+    repeated = cut_lineage(encoded.groupBy("row_id").count().where("count > 1").select("row_id"))
+    once = encoded.join(repeated, "row_id", "left_anti")
+    distinct = once.unionByName(encoded.join(repeated, "row_id", "left_semi").dropDuplicates(["row_id"]))
     return distinct.select("row_id", F.explode("pairs").alias("p")).select(
         "row_id", F.col("p.idx").cast("int").alias("idx"), F.col("p.value").cast("double").alias("value"))
 

@@ -5,10 +5,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from helpers import canon, duck
-from tessera.plans import click_days, ratings
+from tessera.plans import click_days, click_formats, ratings
 from tessera.session import run_folder
 from tessera.sources.lines import read_bracketed_rows
 from tessera.sources.ratings import read_merged_ratings
+from test_known_values import click_frame
 
 
 def _text(spark, lines, day=None):
@@ -81,3 +82,18 @@ def test_probe_predictions_cover_every_line(spark, data_root):
     users = spark.read.parquet(f"{data_root}/sf0.001/probe_lines.parquet").where(r"trim(line) rlike '^[0-9]+\\r?$'")
     assert 0 < rows.count() <= users.count()
     assert rows.where("predicted is null or isnan(predicted)").count() == 0
+
+
+def _click_table(spark, rows):
+    folder = run_folder(spark, "test_clicks")
+    click_frame(spark, rows).write.parquet(f"{folder}/click_log.parquet")
+    return folder
+
+
+def test_scaled_rows_without_copies_stay_in_place(spark, capsys):
+    folder = _click_table(spark, [{"row_id": k, "day": 0, "label": k % 2, "i1": k, "c6": "a"} for k in (1, 2, 2, 3, 4, 4, 4)])
+    got = click_formats.click_log_to_scaled_libsvm(spark, folder)
+    want = [(k, i, v) for k in (1, 2, 3, 4) for i, v in ((2, k / 4), (556000 + 10 + 1, 1.0), (262146, 1.0))]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    got.explain()
+    assert "LeftAnti" in capsys.readouterr().out
