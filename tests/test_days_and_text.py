@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from helpers import canon, duck
 from tessera.plans import click_days, click_formats, ratings
 from tessera.session import run_folder
 from tessera.sources.lines import read_bracketed_rows
 from tessera.sources.ratings import read_merged_ratings
+from tessera.streaming import click_stream
 from test_known_values import click_frame
 
 
@@ -97,3 +99,30 @@ def test_scaled_rows_without_copies_stay_in_place(spark, capsys):
     assert sorted(map(tuple, got.collect())) == sorted(want)
     got.explain()
     assert "LeftAnti" in capsys.readouterr().out
+
+
+def test_stream_writes_the_lines_of_all_days_in_one_pass(spark):
+    class Runs(StreamingQueryListener):
+        ids = []
+
+        def onQueryStarted(self, event):
+            self.ids.append(str(event.runId))
+
+        def onQueryProgress(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    base, runs = run_folder(spark, "test_stream"), Runs()
+    spark.streams.addListener(runs)
+    try:
+        for first in (0, 24):  # the second run brings late rows for the same days
+            click_frame(spark, [{"row_id": first + k, "day": k, "label": 1, "i1": k} for k in range(24)]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+            click_stream.run_days_to_libsvm(spark, f"{base}/in", f"{base}/out", f"{base}/checkpoint")
+    finally:
+        spark.streams.removeListener(runs)
+    lines = click_stream.read_libsvm_output(spark, f"{base}/out").select("day", "line").collect()
+    text = spark.read.text(f"{base}/out/text").select("day", "value").collect()
+    assert len(text) == 48 and sorted(map(tuple, text)) == sorted(map(tuple, lines))
+    assert len(runs.ids) == 2 and all(len(spark.sparkContext.statusTracker().getJobIdsForGroup(i)) < 24 for i in runs.ids)
